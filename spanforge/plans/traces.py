@@ -444,3 +444,175 @@ def run_failed_query_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_query_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_fanout(_trace(spark, data_dir))
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+_HEX_SPAN = "lpad(lower(hex({c}::UBIGINT)), 16, '0')"
+_EMPTY_MAP = "CAST(MAP {} AS MAP(VARCHAR, VARCHAR))"
+
+# The trace table: forward as-of attribution by brute force, then projection.
+TRACE_TABLE_SQL_BODY = f"""
+spans AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, * FROM span_log
+),
+completed AS (
+  SELECT query_id, coalesce(initial_query_id, '') AS init, epoch_us(event_time) AS t
+  FROM query_log WHERE type > 1 AND event_date > DATE '2026-03-16'
+),
+first_t AS (
+  SELECT s.rid, min(c.t) AS t
+  FROM spans s JOIN completed c
+    ON s.operation_name = 'query' AND c.query_id = s.attribute['clickhouse.query_id']
+   AND c.t >= s.start_time_us
+  GROUP BY s.rid
+),
+matched AS (
+  SELECT f.rid, f.t, min(c.init) AS init
+  FROM first_t f JOIN spans s USING (rid)
+  JOIN completed c ON c.query_id = s.attribute['clickhouse.query_id'] AND c.t = f.t
+  GROUP BY f.rid, f.t
+),
+positions AS (
+  SELECT hostname, CAST(row_number() OVER (ORDER BY hostname) AS VARCHAR) AS Shard FROM nodes
+),
+trace_table AS (
+  SELECT
+    lower(replace(s.trace_id, '-', '')) AS TraceId,
+    {_HEX_SPAN.format(c="s.span_id")} AS SpanId,
+    CASE WHEN s.parent_span_id = 0 THEN '' ELSE {_HEX_SPAN.format(c="s.parent_span_id")} END AS ParentSpanId,
+    'ClickHouse' AS ServiceName,
+    s.operation_name AS SpanName,
+    make_timestamp(s.start_time_us - s.start_time_us % 1000) AS Timestamp,
+    make_timestamp(s.finish_time_us - s.finish_time_us % 1000) AS FinishTimestamp,
+    s.finish_date AS FinishDate,
+    (s.finish_time_us - s.start_time_us) / 1000.0 AS Duration,
+    coalesce(s.attribute, {_EMPTY_MAP}) AS SpanAttributes,
+    CASE WHEN m.init IS NOT NULL AND m.init <> ''
+              AND m.init IS DISTINCT FROM s.attribute['clickhouse.query_id']
+         THEN map_concat(coalesce(s.attribute, {_EMPTY_MAP}),
+                         MAP {{'server.address': s.hostname, 'clickhouse.initial_query_id': m.init}})
+         ELSE map_concat(coalesce(s.attribute, {_EMPTY_MAP}), MAP {{'server.address': s.hostname}})
+    END AS ResourceAttributes,
+    s.hostname AS Hostname,
+    p.Shard AS Shard,
+    s.hostname AS Replica
+  FROM spans s LEFT JOIN matched m USING (rid) LEFT JOIN positions p ON p.hostname = s.hostname
+),
+roots AS (
+  SELECT Replica, TraceId,
+         coalesce(SpanAttributes['clickhouse.query_id'], '') AS query_id,
+         coalesce(SpanAttributes['db.statement'], '') AS query,
+         Timestamp AS Start, FinishTimestamp AS "End"
+  FROM trace_table
+  WHERE SpanName = 'query' AND NOT map_contains(ResourceAttributes, 'clickhouse.initial_query_id')
+),
+query_traces AS (
+  SELECT DISTINCT TraceId FROM trace_table
+  WHERE ResourceAttributes['clickhouse.initial_query_id'] = 'dashboard-refresh'
+     OR ResourceAttributes['clickhouse.query_id'] = 'dashboard-refresh'
+)
+"""
+
+COMPLETED_QUERIES_SQL = """
+SELECT query_id, initial_query_id, type, event_time, event_date
+FROM query_log WHERE type > 1 AND event_date > DATE '2026-03-16'
+"""
+
+READ_QUERY_LOG_SQL = "SELECT query_id, initial_query_id, type, event_time, event_date FROM query_log"
+
+ASOF_QUERY_MATCH_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT s.trace_id, s.span_id, s.start_time_us, s.attribute['clickhouse.query_id'] AS query_id,
+       m.init AS matched_initial_query_id, make_timestamp(m.t) AS matched_event_time
+FROM spans s LEFT JOIN matched m USING (rid)
+WHERE s.operation_name = 'query'
+"""
+
+BUILD_TRACE_TABLE_SQL = f"WITH {TRACE_TABLE_SQL_BODY} SELECT * FROM trace_table"
+
+BUILD_ROOT_QUERY_INDEX_SQL = f"WITH {TRACE_TABLE_SQL_BODY} SELECT * FROM roots"
+
+TRACE_IDS_FOR_QUERY_SQL = f"WITH {TRACE_TABLE_SQL_BODY} SELECT TraceId FROM query_traces"
+
+SPANS_FOR_QUERY_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT * FROM trace_table WHERE TraceId IN (SELECT TraceId FROM query_traces)
+"""
+
+TRACE_DETAIL_FOR_QUERY_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT TraceId AS traceID, SpanId AS spanID, ParentSpanId AS parentSpanID,
+       ServiceName AS serviceName, SpanName AS operationName, Timestamp AS startTime,
+       Duration AS duration,
+       list_transform(list_sort(map_entries(SpanAttributes)),
+                      lambda e: MAP {{'key': e.key, 'value': e.value}}) AS tags,
+       ResourceAttributes AS serviceTags
+FROM trace_table WHERE TraceId IN (SELECT TraceId FROM query_traces)
+ORDER BY Timestamp, SpanId, ParentSpanId
+LIMIT 1000
+"""
+
+QUERY_TIME_BOUNDS_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT min(Start) AS trace_start, max("End") + INTERVAL 1 SECOND AS trace_end
+FROM roots WHERE query_id = 'dashboard-refresh'
+"""
+
+SPANS_IN_QUERY_WINDOW_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY},
+bounds AS (
+  SELECT min(Start) AS lo, max("End") + INTERVAL 1 SECOND AS hi
+  FROM roots WHERE query_id = 'dashboard-refresh'
+)
+SELECT t.* FROM trace_table t, bounds b
+WHERE t.TraceId IN (SELECT TraceId FROM query_traces) AND t.Timestamp BETWEEN b.lo AND b.hi
+"""
+
+LOOKUP_ROOT_QUERY_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT query_id, query, Start, "End" FROM roots WHERE query_id = 'dashboard-refresh' ORDER BY query
+"""
+
+LIST_QUERY_IDS_SQL = f"WITH {TRACE_TABLE_SQL_BODY} SELECT query_id FROM roots"
+
+REGISTER_TRACE_VIEWS_SQL = BUILD_ROOT_QUERY_INDEX_SQL
+
+TRACED_QUERIES_IN_RANGE_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY}
+SELECT Replica AS host, query AS sql, query_id, Start, "End" FROM roots
+WHERE Start BETWEEN TIMESTAMP '2026-03-20 00:00:00' AND TIMESTAMP '2026-03-27 00:00:00'
+ORDER BY Start DESC
+"""
+
+SPAN_VOLUME_SERIES_SQL = """
+SELECT (((start_time_us - start_time_us % 1000) // 1000) // 5000) * 5000 AS t, count(*) AS count
+FROM span_log
+WHERE make_timestamp(start_time_us - start_time_us % 1000)
+      BETWEEN TIMESTAMP '2026-03-20 00:00:00' AND TIMESTAMP '2026-03-27 00:00:00'
+GROUP BY t ORDER BY t
+"""
+
+FAILED_QUERY_TRACES_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY},
+failed AS (
+  SELECT DISTINCT query_id, hostname, type, event_time FROM query_log WHERE type IN (3, 4)
+),
+root_traces AS (SELECT DISTINCT query_id, TraceId FROM roots)
+SELECT f.query_id, f.hostname, f.type, f.event_time, r.TraceId
+FROM failed f LEFT JOIN root_traces r ON r.query_id = f.query_id
+"""
+
+QUERY_FANOUT_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY},
+subs AS (
+  SELECT TraceId, SpanId, arg_max(ResourceAttributes['clickhouse.initial_query_id'], Duration) AS I,
+         arg_max(Hostname, Duration) AS Hostname, max(Duration) AS Duration
+  FROM trace_table
+  WHERE SpanName = 'query' AND map_contains(ResourceAttributes, 'clickhouse.initial_query_id')
+  GROUP BY TraceId, SpanId
+)
+SELECT I AS initial_query_id, count(*) AS sub_queries, count(DISTINCT Hostname) AS hosts,
+       count(DISTINCT TraceId) AS traces, sum(Duration) AS total_sub_ms
+FROM subs GROUP BY I
+"""
