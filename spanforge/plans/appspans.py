@@ -250,3 +250,85 @@ def run_slowest_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_service_dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_dependency_edges(_app(spark, data_dir))
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+_FLOOR_US = "((\"Duration\" - ((\"Duration\" % 1000) + 1000) % 1000) // 1000)"
+
+LOAD_APP_SPANS_SQL = f"""
+SELECT TraceId, SpanId, ParentSpanId, ServiceName, SpanName, "Timestamp", "Duration",
+       "Timestamp" AS Start,
+       make_timestamp(epoch_us("Timestamp") + {_FLOOR_US}) AS "End",
+       CAST(make_timestamp(epoch_us("Timestamp") + {_FLOOR_US}) AS DATE) AS finish_date,
+       SpanAttributes, ResourceAttributes, StatusCode, StatusMessage
+FROM app_spans
+"""
+
+APP_SPAN_STREAM_LOAD_SQL = LOAD_APP_SPANS_SQL
+
+APP_LOAD_TOTALS_SQL = """
+SELECT TraceId, count(*) AS spans,
+       (SELECT count(*) FROM app_spans) AS total_spans,
+       (SELECT count(DISTINCT TraceId) FROM app_spans) AS total_traces
+FROM app_spans GROUP BY TraceId
+"""
+
+APP_ERROR_RATE_BY_SERVICE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM app_spans)
+SELECT lower(ServiceName) AS service, CAST("Timestamp" AS DATE) AS day, count(*) AS spans,
+       count(*) FILTER (WHERE StatusCode = 2) AS errors,
+       (count(*) FILTER (WHERE StatusCode = 2)) / count(*) AS error_rate
+FROM d GROUP BY service, day
+"""
+
+ERROR_RATE_STREAM_SQL = """
+SELECT lower(ServiceName) AS service, date_trunc('minute', "Timestamp") AS window_start,
+       count(*) AS spans, count(*) FILTER (WHERE StatusCode = 2) AS errors
+FROM app_spans GROUP BY service, window_start
+"""
+
+FILTER_SPANS_SQL = """
+SELECT * FROM app_spans
+WHERE ServiceName = 'checkout' AND SpanName = 'handle checkout'
+  AND coalesce(SpanAttributes['component'] = 'checkout', false)
+"""
+
+SEARCH_SPANS_SQL = """
+SELECT * FROM app_spans
+WHERE ServiceName IN ('api-gateway', 'checkout', 'loadgenerator') AND ServiceName <> 'loadgenerator'
+"""
+
+TRACE_SUMMARY_SQL = """
+SELECT TraceId, min("Timestamp") AS timestamp,
+       arg_min(ServiceName, {'t': "Timestamp", 's': SpanId, 'n': ServiceName}) AS service_name,
+       max("Duration") / 1000000.0 AS max_duration_ms
+FROM app_spans GROUP BY TraceId
+"""
+
+SLOWEST_TRACES_SQL = """
+WITH kept AS (
+  SELECT * FROM app_spans
+  WHERE "Timestamp" BETWEEN TIMESTAMP '2026-03-20 00:00:00' AND TIMESTAMP '2026-03-27 00:00:00'
+    AND ServiceName <> 'loadgenerator'
+)
+SELECT min("Timestamp") AS timestamp, TraceId AS trace_id,
+       arg_min(ServiceName, {'t': "Timestamp", 's': SpanId, 'n': ServiceName}) AS service_name,
+       max("Duration") / 1000000.0 AS duration_ms
+FROM kept GROUP BY TraceId
+ORDER BY duration_ms DESC, trace_id LIMIT 100
+"""
+
+SERVICE_DEPENDENCY_EDGES_SQL = """
+WITH s AS (
+  SELECT TraceId, lower(SpanId) AS sid, lower(ParentSpanId) AS pid, lower(ServiceName) AS svc FROM app_spans
+),
+parents AS (SELECT TraceId, sid, min(svc) AS parent_service FROM s GROUP BY TraceId, sid),
+calls AS (
+  SELECT c.TraceId, c.sid AS child, min(p.parent_service) AS parent_service, min(c.svc) AS child_service
+  FROM s c JOIN parents p ON p.TraceId = c.TraceId AND p.sid = c.pid
+  WHERE c.pid IS NOT NULL AND c.pid <> ''
+  GROUP BY c.TraceId, c.sid
+)
+SELECT parent_service, child_service, count(*) AS calls FROM calls GROUP BY ALL
+"""

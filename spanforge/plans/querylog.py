@@ -95,3 +95,34 @@ def run_concurrent_queries_per_second(spark: SparkSession, data_dir: str) -> Dat
     return concurrent_queries(
         Tables(spark, data_dir).query_log(), C.DEFAULT_RANGE_START, C.DEFAULT_RANGE_END
     )
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+QUERY_LIFECYCLE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM query_log)
+SELECT hostname, query_id,
+       min(initial_query_id) FILTER (WHERE initial_query_id <> '') AS initial_query_id,
+       min(event_time) FILTER (WHERE type = 1) AS first_start,
+       max(event_time) FILTER (WHERE type IN (2, 3, 4)) AS last_end,
+       count(*) FILTER (WHERE type = 2) AS finishes,
+       count(*) FILTER (WHERE type IN (3, 4)) AS failures,
+       max(query_duration_ms) AS max_duration_ms
+FROM d GROUP BY hostname, query_id
+"""
+
+CONCURRENT_QUERIES_PER_SECOND_SQL = """
+WITH runs AS (
+  SELECT DISTINCT * FROM query_log WHERE type IN (2, 4)
+),
+secs AS (
+  SELECT hostname,
+         unnest(generate_series(epoch(event_time)::BIGINT - query_duration_ms // 1000,
+                                epoch(event_time)::BIGINT)) AS s
+  FROM runs
+)
+SELECT hostname, make_timestamp(s * 1000000) AS second, count(*) AS running
+FROM secs
+WHERE s >= epoch(TIMESTAMP '2026-03-20 00:00:00')::BIGINT AND s < epoch(TIMESTAMP '2026-03-27 00:00:00')::BIGINT
+GROUP BY hostname, s
+"""

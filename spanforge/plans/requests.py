@@ -77,3 +77,44 @@ def run_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     t = Tables(spark, data_dir)
     return request_latency(t.requests(), t.span_log())
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+_PARSED = """
+parsed AS (
+  SELECT *,
+    regexp_full_match(coalesce(traceparent, ''), '[0-9a-f]{2}-[0-9a-f]{32}-[0-9a-f]{16}-[0-9a-f]{2}')
+      AND split_part(traceparent, '-', 1) <> 'ff'
+      AND split_part(traceparent, '-', 2) <> repeat('0', 32)
+      AND split_part(traceparent, '-', 3) <> repeat('0', 16) AS ok
+  FROM requests
+),
+fields AS (
+  SELECT request_id, traceparent, received_at,
+    CASE WHEN ok THEN split_part(traceparent, '-', 1) END AS version,
+    CASE WHEN ok THEN split_part(traceparent, '-', 2) END AS trace_hex,
+    CASE WHEN ok THEN split_part(traceparent, '-', 3) END AS parent_hex,
+    CASE WHEN ok THEN split_part(traceparent, '-', 4) END AS flags
+  FROM parsed
+)"""
+
+CORRELATE_TRACEPARENT_SQL = f"""
+WITH {_PARSED}
+SELECT f.request_id, f.traceparent, f.version, f.trace_hex, f.parent_hex, f.flags,
+       s.span_id, s.operation_name
+FROM fields f LEFT JOIN span_log s ON lower(replace(s.trace_id, '-', '')) = f.trace_hex
+"""
+
+REQUEST_LATENCY_SQL = f"""
+WITH {_PARSED},
+one AS (SELECT DISTINCT request_id, trace_hex, epoch_us(received_at) AS rx FROM fields WHERE trace_hex IS NOT NULL),
+bounds AS (
+  SELECT lower(replace(trace_id, '-', '')) AS trace_hex, min(start_time_us) AS trace_start_us,
+         max(finish_time_us) AS trace_end_us
+  FROM span_log GROUP BY 1
+)
+SELECT o.request_id, o.trace_hex, b.trace_start_us, b.trace_end_us,
+       b.trace_start_us - o.rx AS queue_us, b.trace_end_us - o.rx AS latency_us
+FROM one o JOIN bounds b USING (trace_hex)
+"""

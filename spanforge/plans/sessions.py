@@ -257,3 +257,46 @@ def run_write_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "app", "user_id", "created_at", "platform", "clicks", "session_id", "month"
     )
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+USERS_BY_LATEST_STATE_SQL = f"""
+WITH per_user AS (
+  SELECT user_id, sum(clicks) AS total_clicks,
+         arg_max({{'c': clicks, 'p': platform}}, {{'t': created_at, 's': session_id}}) AS latest
+  FROM sessions GROUP BY user_id
+)
+SELECT user_id, total_clicks FROM per_user WHERE latest.c = 16 AND latest.p = 'Rat'
+"""
+
+LATEST_STATE_PER_USER_SQL = """
+WITH per_user AS (
+  SELECT user_id, coalesce(sum(clicks), 0) AS total_clicks, count(*) AS sessions,
+         arg_max({'t': created_at, 's': session_id, 'a': app, 'p': platform, 'c': clicks},
+                 {'t': created_at, 's': session_id}) AS latest
+  FROM sessions GROUP BY user_id
+)
+SELECT user_id, latest.t AS created_at, latest.s AS session_id, latest.a AS app,
+       latest.p AS platform, latest.c AS clicks, total_clicks, sessions
+FROM per_user
+"""
+
+SESSIONS_DAILY_ACTIVE_USERS_SQL = """
+WITH one AS (SELECT DISTINCT * FROM sessions)
+SELECT app, CAST(created_at AS DATE) AS day, count(DISTINCT user_id) AS users,
+       count(DISTINCT session_id) AS sessions, coalesce(sum(clicks), 0) AS clicks
+FROM one GROUP BY app, day
+"""
+
+CLICKS_BY_APP_PLATFORM_MONTH_SQL = """
+SELECT app, platform, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS month,
+       count(*) AS rows, sum(clicks) AS clicks
+FROM sessions GROUP BY app, platform, month
+"""
+
+WRITE_SESSIONS_TABLE_SQL = """
+SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS month FROM sessions
+"""
+
+LATEST_STATE_STREAM_SQL = USERS_BY_LATEST_STATE_SQL

@@ -418,3 +418,109 @@ def run_export_zipkin_cluster_spans(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.schema(
         ZIPKIN_SCHEMA + ", hostname string, shard string, replica string"
     ).json(path)
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+_D_MS = "(finish_time_us - start_time_us) / 1000.0"
+
+DEDUPE_SPAN_LOG_SQL = """
+SELECT hostname, trace_id, span_id, parent_span_id, operation_name, start_time_us,
+       finish_time_us, finish_date, attribute, count(*) AS copies
+FROM span_log GROUP BY ALL
+"""
+
+VALIDATE_SPAN_LOG_SQL = """
+WITH checked AS (
+  SELECT *, list_filter([
+      CASE WHEN NOT coalesce(regexp_full_match(trace_id,
+           '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false) THEN 'bad_trace_id' END,
+      CASE WHEN finish_date <> CAST(make_timestamp(finish_time_us) AS DATE) THEN 'finish_date_mismatch' END,
+      CASE WHEN finish_time_us < start_time_us THEN 'negative_duration' END,
+      CASE WHEN operation_name = 'query'
+            AND NOT coalesce(map_contains(attribute, 'clickhouse.query_id'), false) THEN 'query_without_id' END,
+      CASE WHEN span_id = 0 THEN 'zero_span_id' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM span_log
+)
+SELECT * FROM checked WHERE len(reasons) > 0
+"""
+
+OPERATION_LATENCY_STATS_SQL = f"""
+SELECT operation_name, count(*) AS spans, min({_D_MS}) AS min_ms, max({_D_MS}) AS max_ms,
+       avg({_D_MS}) AS avg_ms, sum({_D_MS}) AS total_ms
+FROM span_log GROUP BY operation_name
+"""
+
+OPERATION_LATENCY_PERCENTILES_SQL = f"""
+WITH ranked AS (
+  SELECT operation_name, {_D_MS} AS d,
+         row_number() OVER (PARTITION BY operation_name ORDER BY finish_time_us - start_time_us) AS r,
+         count(*) OVER (PARTITION BY operation_name) AS n
+  FROM span_log
+)
+SELECT operation_name, max(n) AS spans,
+       min(d) FILTER (WHERE r >= (5000 * n + 9999) // 10000) AS p50_ms,
+       min(d) FILTER (WHERE r >= (9500 * n + 9999) // 10000) AS p95_ms,
+       min(d) FILTER (WHERE r >= (9900 * n + 9999) // 10000) AS p99_ms
+FROM ranked GROUP BY operation_name
+"""
+
+TOP_OPERATIONS_BY_TIME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_us DESC, operation_name) AS INTEGER) AS rank,
+       operation_name, total_us, spans
+FROM (SELECT operation_name, sum(finish_time_us - start_time_us) AS total_us, count(*) AS spans
+      FROM span_log GROUP BY operation_name)
+ORDER BY total_us DESC, operation_name LIMIT 5
+"""
+
+TRACE_DURATION_HISTOGRAM_SQL = """
+WITH per_trace AS (
+  SELECT trace_id, max(finish_time_us) - min(start_time_us) AS d FROM span_log GROUP BY trace_id
+),
+b AS (
+  SELECT CASE WHEN d < 1000 THEN -1 ELSE CAST(floor(log2(d // 1000)) AS INTEGER) END AS bucket
+  FROM per_trace
+)
+SELECT bucket, count(*) AS traces, CASE WHEN bucket < 0 THEN 0.0 ELSE pow(2.0, bucket) END AS lower_ms
+FROM b GROUP BY bucket
+"""
+
+TRACE_BOUNDS_SECONDS_SQL = """
+SELECT trace_id, CAST(floor(min(start_time_us) / 1000000) AS BIGINT) AS Start,
+       CAST(floor(max(finish_time_us) / 1000000) AS BIGINT) AS "End"
+FROM span_log GROUP BY trace_id
+"""
+
+TRACE_BOUNDS_MILLIS_SQL = """
+SELECT trace_id, CAST(floor(min(start_time_us) / 1000) AS BIGINT) AS Start,
+       CAST(floor(max(finish_time_us) / 1000) AS BIGINT) AS "End"
+FROM span_log GROUP BY trace_id
+"""
+
+TRACES_SPANNING_HOSTS_SQL = """
+SELECT trace_id, count(DISTINCT hostname) AS hosts, list_sort(list(DISTINCT hostname)) AS host_list,
+       count(DISTINCT span_id) AS spans
+FROM span_log GROUP BY trace_id HAVING count(DISTINCT hostname) >= 2
+"""
+
+LOAD_SPAN_LOG_SQL = "SELECT *, year(finish_date) * 100 + month(finish_date) AS month FROM span_log"
+
+INGEST_SPAN_STREAM_SQL = LOAD_SPAN_LOG_SQL
+
+_ZIPKIN = """
+  lower(replace(s.trace_id, '-', '')) AS traceId,
+  CASE WHEN s.parent_span_id = 0 THEN '' ELSE lpad(lower(hex(s.parent_span_id::UBIGINT)), 16, '0') END AS parentId,
+  lpad(lower(hex(s.span_id::UBIGINT)), 16, '0') AS id,
+  s.operation_name AS name,
+  s.start_time_us AS timestamp,
+  s.finish_time_us - s.start_time_us AS duration,
+  {'serviceName': 'clickhouse'} AS localEndpoint,
+  s.attribute['clickhouse.thread_num'] AS thread_num"""
+
+EXPORT_ZIPKIN_SPANS_SQL = f"SELECT {_ZIPKIN} FROM span_log s"
+
+EXPORT_ZIPKIN_CLUSTER_SPANS_SQL = f"""
+SELECT {_ZIPKIN}, s.hostname, n.shard, n.replica
+FROM span_log s LEFT JOIN nodes n ON n.hostname = s.hostname
+"""

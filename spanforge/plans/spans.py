@@ -191,3 +191,76 @@ def run_spans_in_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans_in_time_range(
         Tables(spark, data_dir).span_log(), C.DEFAULT_RANGE_START, C.DEFAULT_RANGE_END
     )
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+_HEX = "lpad(lower(hex({c}::UBIGINT)), 16, '0')"
+_EMPTY = "CAST(MAP {} AS MAP(VARCHAR, VARCHAR))"
+_PROJECTED = f"""
+  lower(replace(trace_id, '-', '')) AS TraceId,
+  {_HEX.format(c="span_id")} AS SpanId,
+  CASE WHEN parent_span_id = 0 THEN '' ELSE {_HEX.format(c="parent_span_id")} END AS ParentSpanId,
+  'ClickHouse' AS ServiceName,
+  operation_name AS SpanName"""
+
+READ_SPAN_LOG_SQL = "SELECT * FROM span_log"
+
+UNION_NODE_LOGS_SQL = """
+WITH positions AS (
+  SELECT hostname AS h, CAST(row_number() OVER (ORDER BY hostname) AS VARCHAR) AS Shard FROM nodes
+)
+SELECT s.*, p.Shard, s.hostname AS Replica FROM span_log s LEFT JOIN positions p ON p.h = s.hostname
+"""
+
+NORMALIZE_SPANS_SQL = f"""
+SELECT {_PROJECTED},
+  make_timestamp(start_time_us - start_time_us % 1000) AS Timestamp,
+  make_timestamp(finish_time_us - finish_time_us % 1000) AS FinishTimestamp,
+  finish_date AS FinishDate,
+  (finish_time_us - start_time_us) / 1000.0 AS Duration,
+  coalesce(attribute, {_EMPTY}) AS SpanAttributes,
+  hostname AS Hostname
+FROM span_log
+"""
+
+EPOCH_SPANS_SECONDS_SQL = f"""
+SELECT {_PROJECTED},
+  start_time_us / 1000000.0 AS Timestamp,
+  (finish_time_us - start_time_us) / 1000000.0 AS Duration,
+  coalesce(attribute, {_EMPTY}) AS SpanAttributes,
+  map_concat(coalesce(attribute, {_EMPTY}), MAP {{'server.address': hostname}}) AS ResourceAttributes
+FROM span_log
+"""
+
+EPOCH_SPANS_MILLIS_SQL = f"""
+SELECT {_PROJECTED},
+  start_time_us / 1000.0 AS Timestamp,
+  (finish_time_us - start_time_us) / 1000.0 AS Duration,
+  coalesce(attribute, {_EMPTY}) AS SpanAttributes,
+  map_concat(coalesce(attribute, {_EMPTY}), MAP {{'server.address': hostname}}) AS ResourceAttributes,
+  hostname AS Hostname
+FROM span_log
+"""
+
+RESOURCE_ATTRIBUTES_SQL = f"""
+SELECT trace_id, span_id,
+  map_concat(coalesce(attribute, {_EMPTY}), MAP {{'server.address': hostname}}) AS ResourceAttributes
+FROM span_log
+"""
+
+WITH_TOPOLOGY_SQL = f"""
+SELECT s.trace_id, s.span_id, s.hostname,
+  CASE WHEN n.hostname IS NOT NULL
+       THEN map_concat(coalesce(s.attribute, {_EMPTY}),
+              MAP {{'server.address': s.hostname, 'server.shard': n.shard, 'server.replica': n.replica}})
+       ELSE map_concat(coalesce(s.attribute, {_EMPTY}), MAP {{'server.address': s.hostname}})
+  END AS ResourceAttributes
+FROM span_log s LEFT JOIN nodes n ON n.hostname = s.hostname
+"""
+
+SPANS_IN_TIME_RANGE_SQL = """
+SELECT * FROM span_log
+WHERE make_timestamp(start_time_us - start_time_us % 1000)
+      BETWEEN TIMESTAMP '2026-03-20 00:00:00' AND TIMESTAMP '2026-03-27 00:00:00'
+"""

@@ -239,3 +239,125 @@ def run_broken_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_host_call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_call_edges(_raw(spark, data_dir))
+
+
+# --- DuckDB statements of the same results, over the input tables by name ---
+
+# Distinct spans, their tree parent and a recursive walk down from the roots.
+SPAN_WALK_SQL_BODY = """
+sp AS (
+  SELECT trace_id, span_id, min(parent_span_id) AS parent_span_id,
+         min(start_time_us) AS start_us, max(finish_time_us) AS finish_us,
+         bool_or(finish_time_us < start_time_us) AS has_negative
+  FROM span_log GROUP BY trace_id, span_id
+),
+nd AS (
+  SELECT s.*, (s.parent_span_id <> 0 AND p.span_id IS NULL) AS is_orphan,
+         CASE WHEN s.parent_span_id <> 0 AND p.span_id IS NOT NULL THEN s.parent_span_id END AS tp
+  FROM sp s LEFT JOIN sp p ON p.trace_id = s.trace_id AND p.span_id = s.parent_span_id
+),
+walk AS (
+  SELECT trace_id, span_id, 0 AS depth, span_id AS root, [span_id] AS ids FROM nd WHERE tp IS NULL
+  UNION ALL
+  SELECT c.trace_id, c.span_id, w.depth + 1, w.root, list_append(w.ids, c.span_id)
+  FROM nd c JOIN walk w ON c.trace_id = w.trace_id AND c.tp = w.span_id
+)
+"""
+
+SPAN_TREE_SQL = f"""
+WITH RECURSIVE {SPAN_WALK_SQL_BODY}
+SELECT nd.trace_id, nd.span_id, nd.parent_span_id, CAST(w.depth AS INTEGER) AS depth, w.root AS root_span_id,
+       CASE WHEN w.depth IS NULL THEN false ELSE nd.is_orphan END AS is_orphan,
+       list_transform(w.ids, lambda x: lpad(lower(hex(x::UBIGINT)), 16, '0')) AS path
+FROM nd LEFT JOIN walk w USING (trace_id, span_id)
+"""
+
+SUBTREE_TOTALS_SQL = f"""
+WITH RECURSIVE {SPAN_WALK_SQL_BODY},
+lens AS (
+  SELECT w.trace_id, w.span_id, w.ids, w.depth, greatest(nd.finish_us - nd.start_us, 0) AS len
+  FROM walk w JOIN nd USING (trace_id, span_id)
+),
+pairs AS (
+  SELECT trace_id, unnest(ids[1:depth]) AS anc, len FROM lens WHERE depth > 0
+),
+agg AS (SELECT trace_id, anc AS span_id, count(*) AS n, sum(len) AS s FROM pairs GROUP BY ALL)
+SELECT nd.trace_id, nd.span_id,
+       CASE WHEN l.span_id IS NOT NULL THEN coalesce(a.n, 0) END AS descendants,
+       CASE WHEN l.span_id IS NOT NULL THEN l.len + coalesce(a.s, 0) END AS subtree_us
+FROM nd LEFT JOIN lens l USING (trace_id, span_id) LEFT JOIN agg a USING (trace_id, span_id)
+"""
+
+TRACE_CRITICAL_PATH_SQL = """
+WITH RECURSIVE sp AS (
+  SELECT trace_id, span_id, min(parent_span_id) AS parent_span_id, max(finish_time_us) AS finish_us
+  FROM span_log GROUP BY trace_id, span_id
+),
+nd AS (
+  SELECT s.*, CASE WHEN s.parent_span_id <> 0 AND p.span_id IS NOT NULL THEN s.parent_span_id END AS tp
+  FROM sp s LEFT JOIN sp p ON p.trace_id = s.trace_id AND p.span_id = s.parent_span_id
+),
+best AS (
+  SELECT trace_id, tp, span_id FROM (
+    SELECT trace_id, tp, span_id,
+           row_number() OVER (PARTITION BY trace_id, tp ORDER BY finish_us DESC, span_id) AS r
+    FROM nd WHERE tp IS NOT NULL) WHERE r = 1
+),
+path AS (
+  SELECT trace_id, span_id AS root_span_id, 0 AS step, span_id, finish_us FROM nd WHERE tp IS NULL
+  UNION ALL
+  SELECT p.trace_id, p.root_span_id, p.step + 1, b.span_id, n.finish_us
+  FROM path p JOIN best b ON b.trace_id = p.trace_id AND b.tp = p.span_id
+  JOIN nd n ON n.trace_id = b.trace_id AND n.span_id = b.span_id
+)
+SELECT trace_id, root_span_id, CAST(step AS INTEGER) AS step, span_id, finish_us AS finish_time_us FROM path
+"""
+
+SPAN_SELF_TIME_SQL = """
+WITH sp AS (
+  SELECT trace_id, span_id, min(parent_span_id) AS parent_span_id,
+         min(start_time_us) AS s, max(finish_time_us) AS f
+  FROM span_log GROUP BY trace_id, span_id
+),
+kids AS (
+  SELECT c.trace_id, c.parent_span_id AS pid, greatest(c.s, p.s) AS cs, least(c.f, p.f) AS ce
+  FROM sp c JOIN sp p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+),
+ordered AS (
+  SELECT *, max(ce) OVER (PARTITION BY trace_id, pid ORDER BY cs, ce
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM kids
+),
+cover AS (
+  SELECT trace_id, pid AS span_id, count(*) AS children,
+         sum(CASE WHEN ce > cs THEN greatest(ce - greatest(cs, coalesce(prev_end, cs)), 0) ELSE 0 END) AS covered
+  FROM ordered GROUP BY ALL
+)
+SELECT sp.trace_id, sp.span_id,
+       greatest(greatest(sp.f - sp.s, 0) - coalesce(c.covered, 0), 0) AS self_us,
+       coalesce(c.children, 0) AS children
+FROM sp LEFT JOIN cover c USING (trace_id, span_id)
+"""
+
+BROKEN_TRACES_SQL = f"""
+WITH RECURSIVE {SPAN_WALK_SQL_BODY}
+SELECT trace_id, count(*) FILTER (WHERE parent_span_id = 0) AS roots,
+       count(*) FILTER (WHERE is_orphan) AS orphans,
+       count(*) FILTER (WHERE w.depth IS NULL) AS cyclic,
+       count(*) FILTER (WHERE has_negative) AS negative
+FROM nd LEFT JOIN walk w USING (trace_id, span_id)
+GROUP BY trace_id
+HAVING roots <> 1 OR orphans > 0 OR cyclic > 0 OR negative > 0
+"""
+
+HOST_CALL_EDGES_SQL = """
+WITH host AS (SELECT trace_id, span_id, min(hostname) AS h FROM span_log GROUP BY ALL),
+links AS (
+  SELECT e.trace_id, e.span_id, min(p.h) AS parent_host
+  FROM (SELECT DISTINCT trace_id, span_id, parent_span_id FROM span_log WHERE parent_span_id <> 0) e
+  JOIN host p ON p.trace_id = e.trace_id AND p.span_id = e.parent_span_id
+  GROUP BY ALL
+)
+SELECT l.parent_host, c.h AS child_host, count(*) AS links
+FROM links l JOIN host c USING (trace_id, span_id) GROUP BY ALL
+"""

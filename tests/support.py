@@ -48,11 +48,8 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and all(isinstance(e, tuple) for e in v):
-            # Spark returns maps as lists of pairs when nested.
-            pass
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
