@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+
+def empty_map() -> Column:
+    """An empty ``map<string,string>``."""
+    return F.create_map().cast("map<string,string>")
 
 
 def _col(c) -> Column:
@@ -20,7 +23,7 @@ def _col(c) -> Column:
 
 def or_empty(m) -> Column:
     """A null map counts as an empty one."""
-    return F.coalesce(_col(m), EMPTY_MAP)
+    return F.coalesce(_col(m), empty_map())
 
 
 def map_set(m, key: str, value) -> Column:

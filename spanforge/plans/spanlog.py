@@ -22,8 +22,12 @@ from spanforge.session import ensure_utc, work_dir
 from spanforge.sources.tables import Tables, month_of
 
 QUANTILES = (0.5, 0.95, 0.99)
-_DUR_US = F.col("finish_time_us") - F.col("start_time_us")
-_DUR_MS = _DUR_US / 1000.0
+def _dur_us():
+    return F.col("finish_time_us") - F.col("start_time_us")
+
+
+def _dur_ms():
+    return _dur_us() / 1000.0
 
 
 # --- hygiene ----------------------------------------------------------------
@@ -110,7 +114,7 @@ def distinct_traces_per_hour(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def operation_latency_stats(raw: DataFrame) -> DataFrame:
     """Count, min, max, mean and total span duration (ms) per operation."""
-    d = _DUR_MS
+    d = _dur_ms()
     return raw.groupBy("operation_name").agg(
         F.count(F.lit(1)).alias("spans"),
         F.min(d).alias("min_ms"),
@@ -143,7 +147,7 @@ def operation_latency_percentiles(raw: DataFrame, quantiles=QUANTILES) -> DataFr
        ever spans all values of a hot operation.
     """
     base = raw.select(
-        "operation_name", _DUR_US.alias("us"), _duration_cell(_DUR_US).alias("cell")
+        "operation_name", _dur_us().alias("us"), _duration_cell(_dur_us()).alias("cell")
     )
     cells = base.groupBy("operation_name", "cell").agg(F.count(F.lit(1)).alias("c"))
     wc = Window.partitionBy("operation_name").orderBy("cell")
@@ -194,7 +198,7 @@ def operation_latency_percentiles_approx(
     names = [f"p{int(round(q * 100))}_ms" for q in quantiles]
     return raw.groupBy("operation_name").agg(
         F.count(F.lit(1)).alias("spans"),
-        F.percentile_approx(_DUR_MS, list(quantiles), accuracy).alias("__p"),
+        F.percentile_approx(_dur_ms(), list(quantiles), accuracy).alias("__p"),
     ).select(
         "operation_name",
         "spans",
@@ -205,7 +209,7 @@ def operation_latency_percentiles_approx(
 def top_operations_by_time(raw: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` operations with the most total span time (µs), ranked."""
     per_op = raw.groupBy("operation_name").agg(
-        F.sum(_DUR_US).alias("total_us"), F.count(F.lit(1)).alias("spans")
+        F.sum(_dur_us()).alias("total_us"), F.count(F.lit(1)).alias("spans")
     )
     top = per_op.orderBy(F.col("total_us").desc(), F.col("operation_name").asc()).limit(k)
     return top.select(
@@ -306,7 +310,7 @@ def zipkin_spans(raw: DataFrame, service: str = C.EXPORT_SERVICE) -> DataFrame:
         hex_span_id("span_id").alias("id"),
         F.col("operation_name").alias("name"),
         F.col("start_time_us").alias("timestamp"),
-        _DUR_US.alias("duration"),
+        _dur_us().alias("duration"),
         F.struct(F.lit(service).alias("serviceName")).alias("localEndpoint"),
         F.col("attribute")[C.THREAD_NUM_KEY].alias("thread_num"),
         *[c for c in ("hostname", "shard", "replica") if c in raw.columns],
