@@ -4,9 +4,10 @@ New span-log and query-log rows arrive in increments. A new query-log row can
 change the attribution of query spans that are already in the table, so the
 table cannot simply be appended to. Instead:
 
-* Every increment's raw rows are landed under ``landed/``, partitioned by the
-  attribution bucket ``pmod(xxhash64(query_id), buckets)`` of their query id
-  (``-1`` for spans that can never match) and by increment id.
+* The rows of an increment that take part in attribution (query spans with a
+  query id, completed query-log rows inside the lookback) are landed under
+  ``landed/``, partitioned by the attribution bucket
+  ``pmod(xxhash64(query_id), buckets)`` and by increment id.
 * Query spans live in the trace table in one partition per bucket. After
   landing, the buckets the increment touched are recomputed from all landed
   rows of those buckets and written back with dynamic partition overwrite, so
@@ -34,6 +35,8 @@ from spanforge.plans.traces import completed_queries, match_query_spans, trace_t
 from spanforge.session import ensure_utc, work_dir
 from spanforge.sources.tables import Tables
 
+# Attribution buckets: an increment rewrites the buckets its query ids fall in,
+# so more buckets mean smaller rewrites of a larger table.
 DEFAULT_BUCKETS = 64
 
 
@@ -79,53 +82,52 @@ class TraceTableStore:
             .parquet(path)
         )
 
+    def _landed(self, name: str, schema) -> DataFrame:
+        """All landed rows of one log, read with the schema they were written with."""
+        path = f"{self.root}/landed/{name}"
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def merged(self, inc_id: str) -> bool:
         return _exists(self.spark, f"{self.root}/merged/inc={inc_id}")
 
     def merge(self, inc_id: str, span_rows: DataFrame, query_rows: DataFrame) -> bool:
-        """Merge one increment; returns False when it was merged before."""
+        """Merge one increment; returns False when it was merged before.
+
+        Only rows that can take part in attribution are landed: query spans
+        with a query id, and completed query-log rows inside the lookback.
+        Every other span is final on arrival and goes straight to the table.
+        """
         if self.merged(inc_id):
             return False
-        matchable = (F.col("operation_name") == C.QUERY_OPERATION) & F.col("attribute")[
-            C.QUERY_ID_KEY
-        ].isNotNull()
-        spans = span_rows.select(*schemas.SPAN_LOG_COLUMNS).withColumn(
-            "bucket", F.when(matchable, self._bucket(F.col("attribute")[C.QUERY_ID_KEY])).otherwise(-1)
-        ).withColumn("inc", F.lit(inc_id))
+        qid = F.col("attribute")[C.QUERY_ID_KEY]
+        matchable = (F.col("operation_name") == C.QUERY_OPERATION) & qid.isNotNull()
+        spans = span_rows.select(*schemas.SPAN_LOG_COLUMNS)
+        keyed = (
+            spans.filter(matchable)
+            .withColumn("bucket", self._bucket(qid))
+            .withColumn("inc", F.lit(inc_id))
+        )
         queries = (
-            query_rows.select(*[f.name for f in schemas.QUERY_LOG.fields])
+            completed_queries(query_rows, self.as_of)
+            .filter(F.col("query_id").isNotNull())
             .withColumn("bucket", self._bucket(F.col("query_id")))
             .withColumn("inc", F.lit(inc_id))
         )
-        self._write_parts(spans, f"{self.root}/landed/spans", "bucket", "inc")
-        self._write_parts(queries, f"{self.root}/landed/queries", "bucket", "inc")
-
-        landed_spans = self.spark.read.parquet(f"{self.root}/landed/spans")
-        landed_queries = self.spark.read.parquet(f"{self.root}/landed/queries")
-        new_spans = landed_spans.filter(F.col("inc") == inc_id)
-        new_queries = landed_queries.filter(F.col("inc") == inc_id)
         touched = [
             r[0]
-            for r in new_spans.select("bucket")
-            .union(new_queries.select("bucket"))
-            .filter(F.col("bucket") >= 0)
-            .distinct()
-            .collect()
+            for r in keyed.select("bucket").union(queries.select("bucket")).distinct().collect()
         ]
-
-        plain = new_spans.filter(F.col("bucket") < 0).withColumn(
+        plain = spans.filter(~F.coalesce(matchable, F.lit(False))).withColumn(
             "match", F.lit(None).cast("struct<time:bigint,initial_query_id:string>")
-        )
-        self._write_parts(
-            trace_table_rows(plain.withColumn("part", F.lit(f"i{inc_id}")), self.positions, ("part",)),
-            self.table_path,
-            "part",
-        )
+        ).withColumn("part", F.lit(f"i{inc_id}"))
+        self._write_parts(trace_table_rows(plain, self.positions, ("part",)), self.table_path, "part")
         if touched:
-            q_spans = landed_spans.filter(F.col("bucket").isin(touched))
-            q_log = completed_queries(
-                landed_queries.filter(F.col("bucket").isin(touched)), self.as_of
-            )
+            self._write_parts(keyed, f"{self.root}/landed/spans", "bucket", "inc")
+            self._write_parts(queries, f"{self.root}/landed/queries", "bucket", "inc")
+            q_spans = self._landed("spans", keyed.schema).filter(F.col("bucket").isin(touched))
+            q_log = self._landed("queries", queries.schema).filter(F.col("bucket").isin(touched))
             matched = match_query_spans(q_spans.drop("inc"), q_log).withColumn(
                 "part", F.concat(F.lit("q"), F.col("bucket").cast("string"))
             )
@@ -151,33 +153,33 @@ def trace_table_schema() -> str:
     )
 
 
-def weekly_increments(raw: DataFrame, query_log: DataFrame) -> list[tuple[str, DataFrame, DataFrame]]:
-    """Split both logs into one increment per week of their row dates.
+def monthly_increments(raw: DataFrame, query_log: DataFrame) -> list[tuple[str, DataFrame, DataFrame]]:
+    """Split both logs into one increment per calendar month of their row dates.
 
     Span rows go by ``finish_date`` and query-log rows by ``event_date``, the
-    way a weekly load would deliver them. Only the list of week starts comes
-    back to the driver.
+    way a monthly load would deliver them. Only the list of months comes back
+    to the driver.
     """
-    s = raw.withColumn("__w", F.date_trunc("week", F.col("finish_date")).cast("date"))
-    q = query_log.withColumn("__w", F.date_trunc("week", F.col("event_date")).cast("date"))
-    weeks = sorted(
-        r[0] for r in s.select("__w").union(q.select("__w")).distinct().collect() if r[0] is not None
+    s = raw.withColumn("__m", F.date_trunc("month", F.col("finish_date")).cast("date"))
+    q = query_log.withColumn("__m", F.date_trunc("month", F.col("event_date")).cast("date"))
+    months = sorted(
+        r[0] for r in s.select("__m").union(q.select("__m")).distinct().collect() if r[0] is not None
     )
     return [
-        (f"week-{w.isoformat()}", s.filter(F.col("__w") == w).drop("__w"), q.filter(F.col("__w") == w).drop("__w"))
-        for w in weeks
+        (f"month-{m.isoformat()[:7]}", s.filter(F.col("__m") == m).drop("__m"), q.filter(F.col("__m") == m).drop("__m"))
+        for m in months
     ]
 
 
 def run_merge_trace_table_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the logs week by week into a trace table, then merge the last week
-    again (a no-op), and return the table."""
+    """Merge the logs month by month into a trace table, then merge the last
+    month again (a no-op), and return the table."""
     ensure_utc(spark)
     t = Tables(spark, data_dir)
-    store = TraceTableStore(spark, work_dir(spark, "trace_increments"), t.nodes())
-    increments = weekly_increments(t.span_log(), t.query_log())
-    for inc_id, spans, queries in increments:
+    store = TraceTableStore(spark, work_dir(spark, "trace_increments"), t.nodes(), buckets=16)
+    loads = monthly_increments(t.span_log(), t.query_log())
+    for inc_id, spans, queries in loads:
         store.merge(inc_id, spans, queries)
-    if increments:
-        store.merge(*increments[-1])
+    if loads:
+        store.merge(*loads[-1])
     return store.table()

@@ -283,7 +283,7 @@ def run_attribute_spans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     base = work_dir(spark, "attribute_stream")
     t = Tables(spark, data_dir)
-    store = TraceTableStore(spark, f"{base}/store", t.nodes())
+    store = TraceTableStore(spark, f"{base}/store", t.nodes(), buckets=16)
     stream = trace_log_stream(
         table_stream(spark, data_dir, "span_log"),
         table_stream(spark, data_dir, "query_log"),

@@ -155,3 +155,30 @@ def test_merge_increments_any_split_and_idempotent(spark, scratch):
     assert store.merge("c", raw.limit(0), q1)
     assert not store.merge("c", raw.limit(0), q1)
     assert S.spark_rows(store.table()) == batch
+
+
+def test_generated_sessions_follow_the_row_rules(spark):
+    from spanforge.sources.generators import generate_sessions
+
+    df = generate_sessions(spark, 1000, partitions=3)
+    again = generate_sessions(spark, 1000, partitions=7)
+    assert S.spark_rows(df) == S.spark_rows(again)
+    kept = sessions.users_by_latest_state(df).collect()
+    # with one row per user, the rows kept are those with n % 51 == 33
+    assert len(kept) == 19
+    assert sum(r.total_clicks for r in kept) == sum(n % 17 for n in range(1000) if n % 51 == 33)
+
+
+def test_generated_traces_are_chains_of_distinct_services(spark):
+    import datetime as dt
+
+    from spanforge.plans import appspans
+    from spanforge.sources.generators import generate_traces
+
+    df = generate_traces(spark, 50, dt.datetime(2026, 3, 1), seed=3)
+    totals = appspans.load_totals(df).collect()
+    assert len(totals) == 50 and all(2 <= r.spans <= 4 for r in totals)
+    per = df.groupBy("TraceId").agg(F.countDistinct("ServiceName").alias("s"), F.count("*").alias("n")).collect()
+    assert all(r.s == r.n for r in per)
+    edges = appspans.service_dependency_edges(df).collect()
+    assert sum(r.calls for r in edges) == df.count() - 50
