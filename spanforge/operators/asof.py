@@ -73,13 +73,13 @@ def asof_forward_join(
         .withColumn(_B, floor_div(_T, bucket_us))
     )
 
-    # Earliest right row per (key, bucket), and the first one of any later bucket.
-    first_in_bucket = rows.groupBy(_K, _B).agg(F.min(_P).alias(_P))
-    probe_buckets = probe.select(_K, _B).distinct().withColumn(
-        _P, F.lit(None).cast(rows.schema[_P].dataType)
-    )
+    # Earliest right row per (key, bucket), over every bucket either side uses,
+    # in one partial aggregate; then the first one of any later bucket.
     buckets = (
-        first_in_bucket.unionByName(probe_buckets)
+        rows.select(_K, _B, _P)
+        .unionByName(
+            probe.select(_K, _B, F.lit(None).cast(rows.schema[_P].dataType).alias(_P))
+        )
         .groupBy(_K, _B)
         .agg(F.min(_P).alias(_P))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spanforge import config as C
 from spanforge.functions.ids import hex_parent_id, hex_span_id, hex_trace_id
-from spanforge.functions.maps import map_set, or_empty, tag_list
+from spanforge.functions.maps import empty_map, or_empty, tag_list
 from spanforge.functions.times import (
     date_literal,
     floor_div,
@@ -32,7 +32,7 @@ from spanforge.functions.times import (
 )
 from spanforge.operators.asof import asof_forward_join
 from spanforge.operators.lookup import small_side
-from spanforge.plans.spans import node_positions, resource_attributes_expr
+from spanforge.plans.spans import node_positions
 from spanforge.session import ensure_utc, work_dir
 from spanforge.sources.tables import Tables, month_of
 
@@ -83,20 +83,39 @@ def asof_query_match(raw: DataFrame, query_log: DataFrame, as_of=C.DEFAULT_AS_OF
     )
 
 
-def trace_table_rows(spans: DataFrame, positions: DataFrame, extra: tuple = ()) -> DataFrame:
-    """Project matched span rows (span-log columns plus ``match``) to the trace table.
+def attributed_resources():
+    """Resource attributes of a matched span row (span-log columns plus ``match``):
+    its attributes with the host as ``server.address`` and, when the matched
+    row names another query as the initial one, ``clickhouse.initial_query_id``.
 
-    ``extra`` names input columns carried through after the table's columns.
+    One ``map_concat`` over a filtered map, so the expression stays small
+    wherever the optimizer copies it.
     """
     initial = F.col("match.initial_query_id")
     own_id = F.col("attribute")[C.QUERY_ID_KEY]
-    started_by_other = initial.isNotNull() & (initial != "") & (
-        own_id.isNull() | (initial != own_id)
+    started_by_other = F.coalesce(
+        (initial != "") & (own_id.isNull() | (initial != own_id)), F.lit(False)
+    )
+    kept = F.map_filter(
+        or_empty("attribute"),
+        lambda k, v: (k != F.lit(C.SERVER_ADDRESS_KEY))
+        & ((k != F.lit(C.INITIAL_QUERY_ID_KEY)) | ~started_by_other),
+    )
+    return F.map_concat(
+        kept,
+        F.create_map(F.lit(C.SERVER_ADDRESS_KEY), F.col("hostname")),
+        F.when(started_by_other, F.create_map(F.lit(C.INITIAL_QUERY_ID_KEY), initial)).otherwise(
+            empty_map()
+        ),
     )
-    base_ra = resource_attributes_expr()
-    ra = F.when(
-        started_by_other, map_set(base_ra, C.INITIAL_QUERY_ID_KEY, initial)
-    ).otherwise(base_ra)
+
+
+def trace_table_rows(spans: DataFrame, positions: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Project matched span rows (span-log columns plus ``match``) to the trace table.
+
+    ``extra`` names input columns carried through after the table's columns.
+    """
+    ra = attributed_resources()
     staged = spans.join(positions, "hostname", "left")
     return staged.select(
         hex_trace_id("trace_id").alias("TraceId"),
@@ -149,6 +168,71 @@ def root_queries(trace: DataFrame) -> DataFrame:
     )
 
 
+def _keyed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` (query-log rows) whose query id is among ``ids.query_id``."""
+    return rows.join(ids, "query_id", "left_semi")
+
+
+def query_trace_ids(
+    raw: DataFrame, query_log: DataFrame, query_id: str, as_of: _dt.datetime = C.DEFAULT_AS_OF
+) -> DataFrame:
+    """:func:`trace_ids_for_query` computed from the raw logs, touching only the
+    spans that can carry ``query_id``.
+
+    A span's attribution depends only on the query-log rows of its own query
+    id, so the as-of join runs on just the candidates: spans whose own
+    ``clickhouse.query_id`` or stored ``clickhouse.initial_query_id`` is the
+    id, and query spans of the query ids the log says it started.
+    """
+    qid = F.col("attribute")[C.QUERY_ID_KEY]
+    completed = completed_queries(query_log, as_of)
+    started = (
+        completed.filter(F.coalesce(F.col("initial_query_id"), F.lit("")) == query_id)
+        .select("query_id")
+        .distinct()
+    )
+    own = raw.filter(qid == query_id).select("trace_id")
+    by_start = raw.join(started, qid == started["query_id"], "left_semi")
+    stored = raw.filter(F.col("attribute")[C.INITIAL_QUERY_ID_KEY] == query_id)
+    cand = by_start.unionByName(stored)
+    cand_ids = cand.select(qid.alias("query_id")).filter(F.col("query_id").isNotNull()).distinct()
+    matched = match_query_spans(cand, _keyed_to(completed, cand_ids))
+    hit = matched.filter(attributed_resources()[C.INITIAL_QUERY_ID_KEY] == query_id)
+    return (
+        own.unionByName(hit.select("trace_id"))
+        .select(hex_trace_id("trace_id").alias("TraceId"))
+        .distinct()
+    )
+
+
+def query_spans_table(
+    raw: DataFrame,
+    query_log: DataFrame,
+    nodes: DataFrame,
+    query_id: str,
+    as_of: _dt.datetime = C.DEFAULT_AS_OF,
+) -> DataFrame:
+    """:func:`spans_for_query` from the raw logs: the trace-table rows of the
+    query's traces, attributing only the spans of those traces."""
+    ids = query_trace_ids(raw, query_log, query_id, as_of)
+    subset = raw.join(ids, hex_trace_id(raw["trace_id"]) == ids["TraceId"], "left_semi")
+    qid = F.col("attribute")[C.QUERY_ID_KEY]
+    sub_ids = subset.select(qid.alias("query_id")).filter(F.col("query_id").isNotNull()).distinct()
+    completed = _keyed_to(completed_queries(query_log, as_of), sub_ids)
+    return trace_table_rows(match_query_spans(subset, completed), small_side(node_positions(nodes)))
+
+
+def query_roots(
+    raw: DataFrame, query_log: DataFrame, nodes: DataFrame, query_id: str,
+    as_of: _dt.datetime = C.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The root-query index rows of one query id, attributing only its own spans."""
+    own = raw.filter(F.col("attribute")[C.QUERY_ID_KEY] == query_id)
+    completed = completed_queries(query_log, as_of).filter(F.col("query_id") == query_id)
+    rows = trace_table_rows(match_query_spans(own, completed), small_side(node_positions(nodes)))
+    return root_queries(rows).filter(F.col("query_id") == query_id)
+
+
 def trace_ids_for_query(trace: DataFrame, query_id: str) -> DataFrame:
     """Distinct traces holding ``query_id`` as a query or as the query that started one."""
     ra = F.col("ResourceAttributes")
@@ -170,13 +254,17 @@ def spans_for_query(trace: DataFrame, query_id: str) -> DataFrame:
     return trace.join(trace_ids_for_query(trace, query_id), "TraceId", "left_semi")
 
 
-def trace_detail(trace: DataFrame, query_id: str, limit: int = C.TRACE_DETAIL_LIMIT) -> DataFrame:
+def trace_detail(
+    trace: DataFrame, query_id: str, limit: int = C.TRACE_DETAIL_LIMIT, prefiltered: bool = False
+) -> DataFrame:
     """The trace-viewer panel: earliest ``limit`` spans of the query's traces.
 
     Ordered by start, span id and parent id (a top-k, so no global sort); the
-    sorted tag list is built after the limit.
+    sorted tag list is built after the limit. ``prefiltered`` says ``trace``
+    already holds only the query's traces (see :func:`query_spans_table`).
     """
-    top = spans_for_query(trace, query_id).orderBy("Timestamp", "SpanId", "ParentSpanId").limit(limit)
+    spans = trace if prefiltered else spans_for_query(trace, query_id)
+    top = spans.orderBy("Timestamp", "SpanId", "ParentSpanId").limit(limit)
     return top.select(
         F.col("TraceId").alias("traceID"),
         F.col("SpanId").alias("spanID"),
@@ -200,7 +288,8 @@ def query_time_bounds(roots: DataFrame, query_id: str) -> DataFrame:
 
 
 def spans_in_query_window(
-    trace: DataFrame, roots: DataFrame, query_id: str, same_day: bool = False
+    trace: DataFrame, roots: DataFrame, query_id: str, same_day: bool = False,
+    prefiltered: bool = False,
 ) -> DataFrame:
     """The query's trace spans that start within its root entries' bounds.
 
@@ -212,7 +301,7 @@ def spans_in_query_window(
         .agg(F.min(F.unix_micros("Start")).alias("lo"), F.max(F.unix_micros("End")).alias("hi"))
         .first()
     )
-    spans = spans_for_query(trace, query_id)
+    spans = trace if prefiltered else spans_for_query(trace, query_id)
     if b is None or b["lo"] is None or b["hi"] is None:
         return spans.limit(0)
     lo = F.timestamp_micros(F.lit(b["lo"]))
@@ -395,29 +484,39 @@ def run_register_trace_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {ROOT_INDEX_VIEW}")
 
 
+def _logs(spark: SparkSession, data_dir: str):
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    return t.span_log(), t.query_log(), t.nodes()
+
+
 def run_trace_ids_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trace_ids_for_query(_trace(spark, data_dir), C.DEFAULT_QUERY_ID)
+    raw, qlog, _ = _logs(spark, data_dir)
+    return query_trace_ids(raw, qlog, C.DEFAULT_QUERY_ID)
 
 
 def run_spans_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spans_for_query(_trace(spark, data_dir), C.DEFAULT_QUERY_ID)
+    return query_spans_table(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
 
 
 def run_trace_detail_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trace_detail(_trace(spark, data_dir), C.DEFAULT_QUERY_ID)
+    spans = query_spans_table(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
+    return trace_detail(spans, C.DEFAULT_QUERY_ID, prefiltered=True)
 
 
 def run_query_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return query_time_bounds(root_queries(_trace(spark, data_dir)), C.DEFAULT_QUERY_ID)
+    return query_time_bounds(query_roots(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID), C.DEFAULT_QUERY_ID)
 
 
 def run_spans_in_query_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    trace = _trace(spark, data_dir)
-    return spans_in_query_window(trace, root_queries(trace), C.DEFAULT_QUERY_ID)
+    raw, qlog, nodes = _logs(spark, data_dir)
+    spans = query_spans_table(raw, qlog, nodes, C.DEFAULT_QUERY_ID)
+    roots = query_roots(raw, qlog, nodes, C.DEFAULT_QUERY_ID)
+    return spans_in_query_window(spans, roots, C.DEFAULT_QUERY_ID, prefiltered=True)
 
 
 def run_lookup_root_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup_query(root_queries(_trace(spark, data_dir)), C.DEFAULT_QUERY_ID)
+    return lookup_query(query_roots(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID), C.DEFAULT_QUERY_ID)
 
 
 def run_list_query_ids(spark: SparkSession, data_dir: str) -> DataFrame:

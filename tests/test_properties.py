@@ -182,3 +182,24 @@ def test_generated_traces_are_chains_of_distinct_services(spark):
     assert all(r.s == r.n for r in per)
     edges = appspans.service_dependency_edges(df).collect()
     assert sum(r.calls for r in edges) == df.count() - 50
+
+
+def test_query_scoped_explorer_equals_full_table(spark):
+    t = Tables(spark, S.data_dir("odd"))
+    raw, qlog, nodes = t.span_log(), t.query_log(), t.nodes()
+    trace = traces.attribute_spans(raw, qlog, nodes)
+    initial = (
+        trace.select(F.col("ResourceAttributes")["clickhouse.initial_query_id"].alias("q"))
+        .filter("q IS NOT NULL").limit(1).collect()[0].q
+    )
+    root = traces.root_queries(trace).select("query_id").limit(1).collect()[0].query_id
+    for q in ("dashboard-refresh", initial, root, "no-such-query"):
+        assert S.spark_rows(traces.query_trace_ids(raw, qlog, q)) == S.spark_rows(
+            traces.trace_ids_for_query(trace, q)
+        )
+        assert S.spark_rows(traces.query_spans_table(raw, qlog, nodes, q)) == S.spark_rows(
+            traces.spans_for_query(trace, q)
+        )
+        assert S.spark_rows(traces.query_roots(raw, qlog, nodes, q)) == S.spark_rows(
+            traces.root_queries(trace).filter(F.col("query_id") == q)
+        )
