@@ -39,7 +39,7 @@ QUERY_FAILED_WHILE_RUNNING = 4
 # Query-log lookback of the attribution join, in days.
 LOOKBACK_DAYS = 14
 
-# Reference time of attribution when a caller gives none.
+# Point in time the attribution lookback is measured from, when a caller gives none.
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0)
 
 # Query id used by the trace explorer when none is chosen.

@@ -10,7 +10,7 @@ point without losing or repeating rows:
   updated rows (``update`` mode) through ``foreachBatch`` into an upsert log
   partitioned by batch id. A replayed batch overwrites its own partition, and
   readers take the newest row per key, so nothing is double counted.
-* No watermark drops late rows: the contract is that late spans still count.
+* No watermark drops late rows: a late span still counts toward its own bucket.
   State is one row per key (a five-second bucket, a service-minute, a user),
   which grows with time, not with row volume.
 
