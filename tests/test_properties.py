@@ -2,13 +2,10 @@
 
 import math
 import random
-from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 import support as S
-from spanforge import schemas
 from spanforge.operators.asof import asof_forward_join
 from spanforge.operators.tree import resolve_forest
 from spanforge.plans import increments, sessions, spanlog, traces
