@@ -205,6 +205,22 @@ def query_trace_ids(
     )
 
 
+def _attribute_subset(
+    subset: DataFrame, query_log: DataFrame, nodes: DataFrame, as_of: _dt.datetime
+) -> DataFrame:
+    """Trace-table rows of a subset of span-log rows, matched only against the
+    query-log rows of the query ids in the subset."""
+    qid = F.col("attribute")[C.QUERY_ID_KEY]
+    sub_ids = subset.select(qid.alias("query_id")).filter(F.col("query_id").isNotNull()).distinct()
+    completed = _keyed_to(completed_queries(query_log, as_of), sub_ids)
+    return trace_table_rows(match_query_spans(subset, completed), small_side(node_positions(nodes)))
+
+
+def _query_span_rows(raw: DataFrame, query_log: DataFrame, query_id: str, as_of) -> DataFrame:
+    ids = query_trace_ids(raw, query_log, query_id, as_of)
+    return raw.join(ids, hex_trace_id(raw["trace_id"]) == ids["TraceId"], "left_semi")
+
+
 def query_spans_table(
     raw: DataFrame,
     query_log: DataFrame,
@@ -214,12 +230,59 @@ def query_spans_table(
 ) -> DataFrame:
     """:func:`spans_for_query` from the raw logs: the trace-table rows of the
     query's traces, attributing only the spans of those traces."""
-    ids = query_trace_ids(raw, query_log, query_id, as_of)
-    subset = raw.join(ids, hex_trace_id(raw["trace_id"]) == ids["TraceId"], "left_semi")
-    qid = F.col("attribute")[C.QUERY_ID_KEY]
-    sub_ids = subset.select(qid.alias("query_id")).filter(F.col("query_id").isNotNull()).distinct()
-    completed = _keyed_to(completed_queries(query_log, as_of), sub_ids)
-    return trace_table_rows(match_query_spans(subset, completed), small_side(node_positions(nodes)))
+    return _attribute_subset(_query_span_rows(raw, query_log, query_id, as_of), query_log, nodes, as_of)
+
+
+def query_trace_detail(
+    raw: DataFrame,
+    query_log: DataFrame,
+    nodes: DataFrame,
+    query_id: str,
+    as_of: _dt.datetime = C.DEFAULT_AS_OF,
+    limit: int = C.TRACE_DETAIL_LIMIT,
+) -> DataFrame:
+    """:func:`trace_detail` from the raw logs.
+
+    The panel's order (start to the millisecond, hex span id, hex parent id)
+    depends only on raw columns and attribution changes only the resource
+    attributes, so the earliest ``limit`` rows are chosen first, as a
+    distributed top-k, and only those rows are attributed.
+    """
+    rows = _query_span_rows(raw, query_log, query_id, as_of)
+    top = rows.orderBy(
+        trunc_ms_micros("start_time_us"), hex_span_id("span_id"), hex_parent_id("parent_span_id")
+    ).limit(limit)
+    return trace_detail(_attribute_subset(top, query_log, nodes, as_of), query_id, limit, prefiltered=True)
+
+
+def query_window_spans(
+    raw: DataFrame,
+    query_log: DataFrame,
+    nodes: DataFrame,
+    query_id: str,
+    same_day: bool = False,
+    as_of: _dt.datetime = C.DEFAULT_AS_OF,
+) -> DataFrame:
+    """:func:`spans_in_query_window` from the raw logs.
+
+    The bounds come from the query's own root entries; they are applied to the
+    raw start microseconds (a millisecond-truncated start is within
+    ``[lo, hi]`` exactly when the raw start is within ``[lo, hi + 999]``)
+    before any span is attributed.
+    """
+    roots = query_roots(raw, query_log, nodes, query_id, as_of)
+    b = roots.agg(
+        F.min(F.unix_micros("Start")).alias("lo"), F.max(F.unix_micros("End")).alias("hi")
+    ).first()
+    if b is None or b["lo"] is None or b["hi"] is None:
+        return _attribute_subset(raw.limit(0), query_log, nodes, as_of)
+    lo, hi = b["lo"], b["hi"] + 1_000_000
+    rows = _query_span_rows(raw, query_log, query_id, as_of).filter(
+        F.col("start_time_us").between(lo, hi + 999)
+    )
+    if same_day:
+        rows = rows.filter(F.col("finish_date") == F.to_date(F.timestamp_micros(F.lit(hi))))
+    return _attribute_subset(rows, query_log, nodes, as_of)
 
 
 def query_roots(
@@ -500,8 +563,7 @@ def run_spans_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trace_detail_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    spans = query_spans_table(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
-    return trace_detail(spans, C.DEFAULT_QUERY_ID, prefiltered=True)
+    return query_trace_detail(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
 
 
 def run_query_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,10 +571,7 @@ def run_query_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_spans_in_query_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw, qlog, nodes = _logs(spark, data_dir)
-    spans = query_spans_table(raw, qlog, nodes, C.DEFAULT_QUERY_ID)
-    roots = query_roots(raw, qlog, nodes, C.DEFAULT_QUERY_ID)
-    return spans_in_query_window(spans, roots, C.DEFAULT_QUERY_ID, prefiltered=True)
+    return query_window_spans(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
 
 
 def run_lookup_root_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,3 +200,11 @@ def test_query_scoped_explorer_equals_full_table(spark):
         assert S.spark_rows(traces.query_roots(raw, qlog, nodes, q)) == S.spark_rows(
             traces.root_queries(trace).filter(F.col("query_id") == q)
         )
+        assert S.spark_rows(traces.query_trace_detail(raw, qlog, nodes, q, limit=20)) == S.spark_rows(
+            traces.trace_detail(trace, q, limit=20)
+        )
+        for same_day in (False, True):
+            roots = traces.root_queries(trace)
+            assert S.spark_rows(traces.query_window_spans(raw, qlog, nodes, q, same_day)) == S.spark_rows(
+                traces.spans_in_query_window(trace, roots, q, same_day)
+            )
