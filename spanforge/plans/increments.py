@@ -133,7 +133,7 @@ class TraceTableStore:
             )
             rows = trace_table_rows(matched, self.positions, extra=("part",))
             self._write_parts(rows, self.table_path, "part")
-        self.spark.createDataFrame([(inc_id,)], "inc string").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(inc_id,)], "inc string").write.mode("errorifexists").parquet(
             f"{self.root}/merged/inc={inc_id}"
         )
         return True

@@ -136,7 +136,7 @@ def merge_batches(spark: SparkSession, batches: list[DataFrame], path: str) -> D
     for n, batch in enumerate(batches):
         merged = latest_state_merge(state, batch)
         out = f"{path}/v={n:06d}"
-        merged.write.mode("overwrite").parquet(out)
+        merged.write.mode("errorifexists").parquet(out)
         state = spark.read.parquet(out)
     return state
 

@@ -70,14 +70,15 @@ def span_reasons() -> F.Column:
     return F.array_compact(F.array(*codes))
 
 
-def validate_span_log(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def validate_span_log(
+    raw: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> None:
     """Write passing rows to ``clean_path`` and failing rows, with their reasons,
-    to ``quarantine_path``. Every row lands in exactly one of them."""
+    to ``quarantine_path``. Every row lands in exactly one of them. ``mode`` is
+    a Spark save mode (``append`` for daily batches)."""
     checked = raw.withColumn("reasons", span_reasons())
-    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
-        clean_path
-    )
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode(mode).parquet(clean_path)
+    checked.filter(F.size("reasons") > 0).write.mode(mode).parquet(quarantine_path)
 
 
 # --- sampling -----------------------------------------------------------------
@@ -329,9 +330,9 @@ def zipkin_cluster_spans(raw: DataFrame, nodes: DataFrame) -> DataFrame:
     return zipkin_spans(raw.join(topo, "hostname", "left"))
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """Write the export as JSON lines files."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the export as JSON lines files (``mode`` is a Spark save mode)."""
+    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 # --- entry points -----------------------------------------------------------
@@ -344,7 +345,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dedupe_span_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "span_log_deduped")
-    dedupe_span_log(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
+    dedupe_span_log(_raw(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

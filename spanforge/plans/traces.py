@@ -474,9 +474,11 @@ def query_fanout(trace: DataFrame) -> DataFrame:
     )
 
 
-def write_trace_table(trace: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_trace_table(trace: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the trace table partitioned by month of ``FinishDate``, sorted by
-    finish date and trace inside each file so readers can skip row groups."""
+    finish date and trace inside each file so readers can skip row groups.
+
+    ``mode`` is a Spark save mode; by default an existing table is an error."""
     (
         trace.withColumn("FinishMonth", month_of("FinishDate"))
         .repartition("FinishMonth", "TraceId")
@@ -536,7 +538,7 @@ def run_build_root_query_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the root-query index table and return it read back."""
     path = work_dir(spark, "root_query_index")
     roots = root_queries(_trace(spark, data_dir))
-    roots.write.mode("overwrite").parquet(path)
+    roots.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
