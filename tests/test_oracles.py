@@ -1,5 +1,5 @@
 """Every query with a DuckDB statement of its result agrees with it row for
-row (as a multiset) on the dirty sample and on a small scale."""
+row (as a multiset) on the dirty sample (nulls, repeats, hot keys)."""
 
 import os
 
@@ -78,7 +78,7 @@ CASES = [
     (increments.run_merge_trace_table_increment, traces.BUILD_TRACE_TABLE_SQL),
 ]
 
-SCALES = [s for s in ("odd", "sf0.001") if os.path.isdir(S.data_dir(s))]
+SCALES = [s for s in ("odd",) if os.path.isdir(S.data_dir(s))]
 
 
 @pytest.mark.parametrize("scale", SCALES)

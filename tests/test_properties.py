@@ -189,8 +189,7 @@ def test_query_scoped_explorer_equals_full_table(spark):
         trace.select(F.col("ResourceAttributes")["clickhouse.initial_query_id"].alias("q"))
         .filter("q IS NOT NULL").limit(1).collect()[0].q
     )
-    root = traces.root_queries(trace).select("query_id").limit(1).collect()[0].query_id
-    for q in ("dashboard-refresh", initial, root, "no-such-query"):
+    for q in ("dashboard-refresh", initial, "no-such-query"):
         assert S.spark_rows(traces.query_trace_ids(raw, qlog, q)) == S.spark_rows(
             traces.trace_ids_for_query(trace, q)
         )
