@@ -207,3 +207,14 @@ def test_query_scoped_explorer_equals_full_table(spark):
             assert S.spark_rows(traces.query_window_spans(raw, qlog, nodes, q, same_day)) == S.spark_rows(
                 traces.spans_in_query_window(trace, roots, q, same_day)
             )
+
+
+def test_views_register_twice_and_replace(spark):
+    t = Tables(spark, S.data_dir("sf0.001"))
+    raw, qlog, nodes = t.span_log(), t.query_log(), t.nodes()
+    traces.register_views(spark, raw.limit(0), qlog, nodes)
+    assert spark.sql(f"SELECT count(*) FROM {traces.TRACE_VIEW}").first()[0] == 0
+    traces.register_views(spark, raw, qlog, nodes)
+    assert spark.sql(f"SELECT count(*) FROM {traces.TRACE_VIEW}").first()[0] == raw.count()
+    roots = spark.sql(f"SELECT * FROM {traces.ROOT_INDEX_VIEW}")
+    assert S.spark_rows(roots) == S.spark_rows(traces.root_queries(traces.attribute_spans(raw, qlog, nodes)))
