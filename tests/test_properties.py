@@ -218,3 +218,19 @@ def test_views_register_twice_and_replace(spark):
     assert spark.sql(f"SELECT count(*) FROM {traces.TRACE_VIEW}").first()[0] == raw.count()
     roots = spark.sql(f"SELECT * FROM {traces.ROOT_INDEX_VIEW}")
     assert S.spark_rows(roots) == S.spark_rows(traces.root_queries(traces.attribute_spans(raw, qlog, nodes)))
+
+
+def test_asof_result_does_not_depend_on_bucket_width(spark):
+    t = Tables(spark, S.data_dir("odd"))
+    raw = t.span_log().filter(F.col("operation_name") == "query")
+    completed = traces.completed_queries(t.query_log())
+    results = []
+    for width in (60_000_000, 3_600_000_000, 86_400_000_000):
+        m = asof_forward_join(
+            raw, completed, F.col("attribute")["clickhouse.query_id"], F.col("start_time_us"),
+            F.col("query_id"), F.unix_micros("event_time"),
+            [F.coalesce(F.col("initial_query_id"), F.lit("")).alias("initial_query_id")],
+            bucket_us=width,
+        )
+        results.append(S.spark_rows(m.select("trace_id", "span_id", "start_time_us", "match")))
+    assert results[0] == results[1] == results[2]

@@ -64,3 +64,27 @@ def test_attribute_stream_revises_spans(spark, scratch):
     jobs.start_attribute_spans_stream(stream, store, f"{scratch}/ck", available_now=True)
     want = S.spark_rows(traces.attribute_spans(raw, qlog, t.nodes()))
     assert S.spark_rows(store.table()) == want
+
+
+def test_error_rate_and_latest_state_streams_restart(spark, scratch):
+    from spanforge.plans import sessions
+
+    t = Tables(spark, S.data_dir("odd"))
+    app, sess = t.app_spans(), t.sessions()
+    os.makedirs(f"{scratch}/app/in")
+    os.makedirs(f"{scratch}/sess/in")
+    _land(app, f"{scratch}/app", 3)
+    _land(sess, f"{scratch}/sess", 3)
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        a = jobs.file_stream(spark, f"{scratch}/app/in", schemas.APP_SPANS, max_files=1)
+        jobs._start_upserts(jobs.error_counts(a), f"{scratch}/err", f"{scratch}/ck1", True, 0)
+        s = jobs.file_stream(spark, f"{scratch}/sess/in", schemas.SESSIONS, max_files=1)
+        jobs._start_upserts(jobs.latest_state_counts(s), f"{scratch}/state", f"{scratch}/ck2", True, 0)
+    got = jobs.latest_rows(spark, f"{scratch}/err", ["service", "window_start"])
+    want = app.groupBy(F.lower("ServiceName").alias("service"), F.date_trunc("minute", "Timestamp").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("spans"), F.count(F.when(F.col("StatusCode") == 2, 1)).alias("errors")
+    )
+    assert S.spark_rows(got) == S.spark_rows(want)
+    assert S.spark_rows(jobs.latest_state_matches(spark, f"{scratch}/state")) == S.spark_rows(
+        sessions.users_by_latest_state(sess)
+    )
