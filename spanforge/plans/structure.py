@@ -131,11 +131,22 @@ def critical_path(raw: DataFrame) -> DataFrame:
     )
 
 
-def self_time(raw: DataFrame) -> DataFrame:
+# Children per window partition above which a parent's interval is split into chunks.
+SELF_TIME_CHILDREN_PER_CHUNK = 100_000
+SELF_TIME_MAX_CHUNKS = 4096
+
+
+def self_time(raw: DataFrame, children_per_chunk: int = SELF_TIME_CHILDREN_PER_CHUNK) -> DataFrame:
     """Each span's length minus the union of its children's intervals clipped to it.
 
     Intervals are half-open ``[start, finish)``. The union is a running maximum
     of interval ends over children sorted by start, in a window per parent.
+    A parent with very many children would make that window one task, so its
+    interval is cut into ``K`` equal chunks (``K`` grows with its child count,
+    1 for ordinary parents), every child is cut at the chunk edges, and the
+    union is taken per (parent, chunk). Chunks are disjoint, so the per-chunk
+    unions add up to the exact union, and a child clipped to its parent yields
+    at most ``K + 1`` pieces.
     """
     nodes = span_nodes(raw)
     parents = nodes.select(
@@ -145,33 +156,65 @@ def self_time(raw: DataFrame) -> DataFrame:
     kids = nodes.join(parents, ["trace_id", "parent_span_id"]).select(
         "trace_id",
         "parent_span_id",
+        "ps",
+        "pf",
         F.greatest("start_us", "ps").alias("cs"),
         F.least("finish_us", "pf").alias("ce"),
     )
-    w = Window.partitionBy("trace_id", "parent_span_id").orderBy("cs", "ce")
-    covered = kids.withColumn(
-        "prev_end", F.max("ce").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(
+    counts = kids.groupBy("trace_id", "parent_span_id").agg(F.count(F.lit(1)).alias("children"))
+    chunks = counts.select(
         "trace_id",
         "parent_span_id",
-        F.lit(1).alias("one"),
-        F.when(
-            F.col("ce") > F.col("cs"),
-            F.greatest(
-                F.col("ce") - F.greatest(F.col("cs"), F.coalesce(F.col("prev_end"), F.col("cs"))),
-                F.lit(0),
+        "children",
+        F.least(
+            F.greatest(F.ceil(F.col("children") / F.lit(children_per_chunk)), F.lit(1)),
+            F.lit(SELF_TIME_MAX_CHUNKS),
+        ).cast("long").alias("k"),
+    )
+    width = F.greatest(F.ceil((F.col("pf") - F.col("ps")) / F.col("k")), F.lit(1)).cast("long")
+    pieces = (
+        kids.filter(F.col("ce") > F.col("cs"))
+        .join(chunks.select("trace_id", "parent_span_id", "k"), ["trace_id", "parent_span_id"])
+        .withColumn("w", width)
+        .withColumn(
+            "c",
+            F.explode(
+                F.sequence(F.expr("(cs - ps) div w"), F.expr("(ce - 1 - ps) div w"))
             ),
-        ).otherwise(F.lit(0)).alias("add"),
+        )
+        .select(
+            "trace_id",
+            "parent_span_id",
+            "c",
+            F.greatest("cs", F.col("ps") + F.col("c") * F.col("w")).alias("a"),
+            F.least("ce", F.col("ps") + (F.col("c") + 1) * F.col("w")).alias("b"),
+        )
     )
-    per_parent = covered.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(
-        F.count("one").alias("children"), F.sum("add").alias("covered")
+    w = Window.partitionBy("trace_id", "parent_span_id", "c").orderBy("a", "b")
+    covered = (
+        pieces.withColumn("prev_end", F.max("b").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(
+            "trace_id",
+            "parent_span_id",
+            F.greatest(
+                F.col("b") - F.greatest(F.col("a"), F.coalesce(F.col("prev_end"), F.col("a"))),
+                F.lit(0),
+            ).alias("add"),
+        )
+        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+        .agg(F.sum("add").alias("covered"))
     )
     length = F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0))
-    return nodes.join(per_parent, ["trace_id", "span_id"], "left").select(
-        "trace_id",
-        "span_id",
-        F.greatest(length - F.coalesce(F.col("covered"), F.lit(0)), F.lit(0)).cast("long").alias("self_us"),
-        F.coalesce(F.col("children"), F.lit(0)).cast("long").alias("children"),
+    per_parent = chunks.select("trace_id", F.col("parent_span_id").alias("span_id"), "children")
+    return (
+        nodes.join(per_parent, ["trace_id", "span_id"], "left")
+        .join(covered, ["trace_id", "span_id"], "left")
+        .select(
+            "trace_id",
+            "span_id",
+            F.greatest(length - F.coalesce(F.col("covered"), F.lit(0)), F.lit(0)).cast("long").alias("self_us"),
+            F.coalesce(F.col("children"), F.lit(0)).cast("long").alias("children"),
+        )
     )
 
 

@@ -234,3 +234,36 @@ def test_asof_result_does_not_depend_on_bucket_width(spark):
         )
         results.append(S.spark_rows(m.select("trace_id", "span_id", "start_time_us", "match")))
     assert results[0] == results[1] == results[2]
+
+
+def test_self_time_is_exact_when_parents_are_split(spark):
+    from spanforge.plans import structure
+
+    raw = Tables(spark, S.data_dir("odd")).span_log()
+    whole = S.spark_rows(structure.self_time(raw))
+    split = S.spark_rows(structure.self_time(raw, children_per_chunk=1))
+    assert whole == split
+
+
+def test_self_time_on_overlapping_children(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spanforge import schemas
+    from spanforge.plans import structure
+
+    day = dt.date(2026, 3, 10)
+
+    def row(sid, parent, start, finish):
+        # made-up spans with overlapping, nested, disjoint and overhanging children
+        return ("wrk-01", "t", Decimal(sid), Decimal(parent), "op", start, finish, day, None)
+
+    rows = [row(1, 0, 0, 100), row(2, 1, 10, 30), row(3, 1, 20, 40), row(4, 1, 25, 35),
+            row(5, 1, 60, 70), row(6, 1, 90, 150), row(7, 1, 50, 50), row(8, 2, 12, 13)]
+    raw = spark.createDataFrame(rows, schemas.SPAN_LOG)
+    for per_chunk in (100_000, 1, 2):
+        got = {int(r.span_id): (r.self_us, r.children) for r in structure.self_time(raw, per_chunk).collect()}
+        # span 1: length 100, covered [10,40) + [60,70) + [90,100) = 50
+        assert got[1] == (50, 6)
+        assert got[2] == (19, 1)
+        assert got[8] == (1, 0)
