@@ -158,15 +158,26 @@ def monthly_increments(raw: DataFrame, query_log: DataFrame) -> list[tuple[str,
 
     Span rows go by ``finish_date`` and query-log rows by ``event_date``, the
     way a monthly load would deliver them. Only the list of months comes back
-    to the driver.
+    to the driver; each increment is a plain date-range filter, which reaches
+    the Parquet scan.
     """
-    s = raw.withColumn("__m", F.date_trunc("month", F.col("finish_date")).cast("date"))
-    q = query_log.withColumn("__m", F.date_trunc("month", F.col("event_date")).cast("date"))
     months = sorted(
-        r[0] for r in s.select("__m").union(q.select("__m")).distinct().collect() if r[0] is not None
+        r[0]
+        for r in raw.select(F.trunc("finish_date", "month").alias("m"))
+        .union(query_log.select(F.trunc("event_date", "month").alias("m")))
+        .distinct()
+        .collect()
+        if r[0] is not None
     )
+
+    def within(column: str, start: _dt.date) -> F.Column:
+        end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+        return (F.col(column) >= F.lit(start.isoformat()).cast("date")) & (
+            F.col(column) < F.lit(end.isoformat()).cast("date")
+        )
+
     return [
-        (f"month-{m.isoformat()[:7]}", s.filter(F.col("__m") == m).drop("__m"), q.filter(F.col("__m") == m).drop("__m"))
+        (f"month-{m.isoformat()[:7]}", raw.filter(within("finish_date", m)), query_log.filter(within("event_date", m)))
         for m in months
     ]
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanforge import config as C
+from spanforge.functions.times import ts_literal
 from spanforge.operators.sketches import frequent_items
 from spanforge.session import ensure_utc, work_dir
 from spanforge.sources.tables import Tables, month_of
@@ -225,13 +226,28 @@ def run_sample_query_discard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_latest_state_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sessions month by month, as monthly loads arrive, into the state."""
-    sessions = _sessions(spark, data_dir).withColumn("__m", month_of("created_at"))
-    months = [r[0] for r in sessions.select("__m").distinct().orderBy("__m").collect()]
-    batches = [sessions.filter(F.col("__m") == m).drop("__m") for m in months]
+    sessions = _sessions(spark, data_dir)
+    months = [
+        r[0]
+        for r in sessions.select(F.trunc(F.to_date("created_at"), "month").alias("m"))
+        .distinct()
+        .orderBy("m")
+        .collect()
+    ]
+    batches = [sessions.filter(_month_range("created_at", m)) for m in months]
     state = merge_batches(spark, batches, work_dir(spark, "latest_state"))
     return latest_state_table(state)
 
 
+def _month_range(column: str, first_day: _dt.date) -> F.Column:
+    """``column`` (a UTC timestamp) within the calendar month of ``first_day``,
+    as a plain range predicate so that it reaches the Parquet scan."""
+    end = (first_day.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+    start_ts = _dt.datetime.combine(first_day, _dt.time())
+    end_ts = _dt.datetime.combine(end, _dt.time())
+    return (F.col(column) >= ts_literal(start_ts)) & (F.col(column) < ts_literal(end_ts))
+
+
 def run_sessions_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_daily_active_users(_sessions(spark, data_dir))
 
