@@ -122,14 +122,22 @@ def _hub_edges(batches):
         new = np.ones(len(doc), bool)
         new[1:] = (bucket[1:] != bucket[:-1]) | (salt[1:] != salt[:-1])
         group = np.cumsum(new) - 1
+        tree = np.arange(len(doc))  # what earlier hubs have tied together needs no further edge
         left, out = np.arange(len(doc)), []
         while len(left):
             first = np.ones(len(left), bool)
             first[1:] = group[left[1:]] != group[left[:-1]]
             hub = left[np.flatnonzero(first)[np.cumsum(first) - 1]]
             alike = (sketch[left] == sketch[hub]).mean(axis=1)
-            tied = alike >= HUB_LINK
-            out.append((bucket[left[tied]], doc[left[tied]], doc[hub[tied]]))
+            tied = (alike >= HUB_LINK) & (tree[left] != tree[hub])
+            rows, hubs = left[tied], hub[tied]
+            _, once = np.unique(tree[rows], return_index=True)
+            rows, hubs = rows[once], hubs[once]
+            joined = np.arange(len(doc))
+            joined[tree[rows]] = tree[hubs]
+            tree = joined[tree]
+            rows, hubs = np.append(rows, left[first]), np.append(hubs, left[first])
+            out.append((bucket[rows], doc[rows], doc[hubs]))
             left = left[(alike < HUB_COVER) & ~first]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(x)) for x in zip(*out)], ["bucket", "a", "b"]
@@ -277,6 +285,20 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     )
 
 
+def one_per_class(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` without near duplicates: of each class, the smallest ``doc_id`` stays.
+
+    Of rows that share that id, one stays. Documents without words all stay.
+    """
+    classes = similar_documents(docs, words, similarity).where("n_shingles > 0 and doc_id is not null")
+    others = classes.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = small_side(classes.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    left = docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    )
+
+
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of the documents table by 4-word shingles at a similarity of 0.85."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
