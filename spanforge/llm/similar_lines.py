@@ -24,8 +24,10 @@ _LETTERS = "etaoinshrdlucmpg"
 
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines with text: ``doc_id``, ``line`` (from 0), ``line_id`` (hash), ``text``, trimmed."""
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = rows.select("doc_id", "line", F.btrim("text", F.lit(" \t\r\f\v")).alias("text")).where("text <> ''")
+    # Trimming is part of the split: expressions on lines would run again at every use of them.
+    whole = F.btrim("text", F.lit(" \t\r\f\v"))
+    parts = F.split(whole, r"[ \t\r\f\x0B]*\n[ \t\r\f\x0B]*")
+    rows = docs.select("doc_id", F.posexplode(parts).alias("line", "text")).where("text <> ''")
     return rows.withColumn("line_id", F.xxhash64("text"))
 
 
@@ -34,26 +36,35 @@ def _parities(text: Column) -> Column:
 
     An edit flips two bits at most, which rules out most pairs without their texts.
     """
-    odd = [((F.length(text) - F.length(F.replace(text, F.lit(c)))) % 2) * (1 << k) for k, c in enumerate(_LETTERS)]
-    total = odd[0]
-    for bit in odd[1:]:
-        total = total + bit
-    return total
+    letters = F.split(F.lit(" ".join(_LETTERS)), " ")
+    return F.aggregate(
+        letters, F.lit(0), lambda bits, c: bits * 2 + (F.octet_length(text) - F.octet_length(F.replace(text, c))) % 2
+    )
+
 
+def _keys(places: list[tuple[int, int, int]], edits: int) -> Column:
+    """Hashes of substrings of ``text`` (of length ``size``), each with the segment and line length that it may equal.
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of a line of the given length."""
-    start = F.floor(length * i / (edits + 1))
-    return start, F.floor(length * (i + 1) / (edits + 1)) - start
+    ``places`` lists ``(segment, shorter, shift)``: that segment of a line shorter by so
+    many characters, looked for so many characters further on. The list is data, not one
+    expression per place, which keeps the generated code small enough to be compiled.
+    """
+    listed = F.from_json(
+        F.lit(str([{"i": i, "d": d, "s": s} for i, d, s in places]).replace("'", '"')), "array<struct<i:int,d:int,s:int>>"
+    )
+
+    def key(p: Column) -> Column:
+        length = F.col("size") - p["d"]
+        start = F.floor(length * p["i"] / (edits + 1)).cast("int")
+        end = F.floor(length * (p["i"] + 1) / (edits + 1)).cast("int")
+        return F.xxhash64(length, p["i"], F.substring("text", start + p["s"] + 1, end - start))
+
+    return F.transform(listed, key)
 
 
 def _index_keys(edits: int) -> Column:
-    text, length = F.col("text"), F.length("text")
-    cuts = [_segment(length, i, edits) for i in range(edits + 1)]
-    return F.array(*(
-        F.xxhash64(length, F.lit(i), F.substring(text, start.cast("int") + 1, size.cast("int")))
-        for i, (start, size) in enumerate(cuts)
-    ))
+    """The segments of a line."""
+    return _keys([(i, 0, 0) for i in range(edits + 1)], edits)
 
 
 def _probe_keys(edits: int) -> Column:
@@ -62,15 +73,13 @@ def _probe_keys(edits: int) -> Column:
     Up to ``i`` edits lie before segment ``i`` and up to ``edits - i`` behind it, or an
     earlier or later segment matches too; that bounds its shift from both sides.
     """
-    text, keys = F.col("text"), []
-    for shorter in range(edits + 1):
-        length = F.length(text) - shorter
-        for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                part = F.substring(text, (start + shift).cast("int") + 1, size.cast("int"))
-                keys.append(F.xxhash64(length, F.lit(i), part))
-    return F.array_distinct(F.array(*keys))
+    places = [
+        (i, shorter, shift)
+        for shorter in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
+    ]
+    return _keys(places, edits)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -80,9 +89,10 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     a band of ``2 * edits + 1`` diagonals: for each number of errors, the bits of one
     integer tell which diagonals are reached, and a character advances all of them.
     """
-    halves = F.sequence(F.lit(30), F.lit(0), F.lit(-1))
 
     def common(limit: Column, same) -> Column:
+        halves = F.sequence(F.floor(F.log2(limit + 1)).cast("int"), F.lit(0), F.lit(-1))
+
         def longer(n: Column, k: Column) -> Column:
             more = n + F.pow(F.lit(2), k).cast("int")
             return F.when((more <= limit) & same(more), more).otherwise(n)
@@ -119,16 +129,17 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def similar_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct ``lines(line_id, text)`` within ``edits`` edits."""
-    long = lines.where(F.length("text") >= MIN_LENGTH)
-    facts = [F.col("line_id"), F.length("text").alias("size"), _parities(F.col("text")).alias("odd")]
-    index = long.select(*(f.alias(n) for f, n in zip(facts, ("a", "a_size", "a_odd"))), F.explode(_index_keys(edits)).alias("key"))
-    probes = long.select(*(f.alias(n) for f, n in zip(facts, ("b", "b_size", "b_odd"))), F.explode(_probe_keys(edits)).alias("key"))
+    """Pairs ``a``, ``b`` of different ``lines(line_id, text)`` within ``edits`` edits."""
+    long = lines.where(F.length("text") >= MIN_LENGTH).withColumn("odd", _parities(F.col("text")))
+    long = long.groupBy("line_id", "odd", F.length("text").alias("size")).agg(F.any_value("text").alias("text"))
+    facts = ("line_id", "size", "odd")
+    index = long.select(*(F.col(f).alias(n) for f, n in zip(facts, ("a", "a_size", "a_odd"))), F.explode(_index_keys(edits)).alias("key"))
+    probes = long.select(*(F.col(f).alias(n) for f, n in zip(facts, ("b", "b_size", "b_odd"))), F.explode(_probe_keys(edits)).alias("key"))
     met = index.join(probes, "key").where(
         ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b"))))
         & (F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2 * edits)
     ).select("a", "b").distinct()
-    texts = [lines.select(F.col("line_id").alias(n), F.col("text").alias(f"{n}_text")) for n in "ab"]
+    texts = [long.select(F.col("line_id").alias(n), F.col("text").alias(f"{n}_text")) for n in "ab"]
     pairs = met.join(texts[0], "a").join(texts[1], "b")
     return pairs.where(within_edits(F.col("a_text"), F.col("b_text"), edits)).select("a", "b")
 
@@ -144,8 +155,7 @@ def similar_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     (least ``line_id`` that links reach) and ``n_links`` (different lines linked directly).
     """
     lines = _lines(docs)
-    distinct = lines.groupBy("line_id").agg(F.any_value("text").alias("text"))
-    pairs = cut_lineage(similar_pairs(distinct, edits))
+    pairs = cut_lineage(similar_pairs(lines.select("line_id", "text"), edits))
     links = pairs.select("a").union(pairs.select("b")).groupBy("a").agg(F.count("*").alias("links"))
     classes = connected_components(pairs).join(links.withColumnRenamed("a", "node"), "node")
     found = lines.select("doc_id", "line", "line_id").join(
