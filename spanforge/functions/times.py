@@ -21,7 +21,7 @@ def _col(c) -> Column:
 def floor_div(c, d: int) -> Column:
     """Exact floor division of a ``bigint`` by a positive constant, toward minus infinity."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(d)), F.lit(d))
 
 
 def trunc_ms_micros(c) -> Column:

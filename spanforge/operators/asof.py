@@ -83,13 +83,13 @@ def asof_forward_join(
         .groupBy(_K, _B)
         .agg(F.min(_P).alias(_P))
     )
-    later = Window.partitionBy(_K).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(_K).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     sentinels = buckets.select(
         _K,
         _B,
         ((F.col(_B) + 1) * F.lit(bucket_us)).alias(_T),
         F.lit(0).alias(_S),
-        F.first(_P, ignorenulls=True).over(later).alias(_P),
+        F.last(_P, ignorenulls=True).over(later).alias(_P),
     )
 
     unioned = (

@@ -39,7 +39,7 @@ def load_app_spans(app_spans: DataFrame, path: str) -> None:
     """
     (
         with_span_bounds(app_spans)
-        .repartition("finish_date", "TraceId")
+        .repartitionByRange("finish_date", "TraceId", "Start")
         .sortWithinPartitions("finish_date", "TraceId", "Start")
         .write.mode("append")
         .partitionBy("finish_date")

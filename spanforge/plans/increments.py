@@ -73,9 +73,13 @@ class TraceTableStore:
         ).cast("int")
 
     def _write_parts(self, df: DataFrame, path: str, *parts: str) -> None:
-        """Overwrite exactly the partitions present in ``df``, one file each."""
+        """Overwrite exactly the partitions present in ``df``.
+
+        Rebalancing gathers the rows of a small partition in one file and lets many
+        tasks share a large one.
+        """
         (
-            df.repartition(*parts)
+            df.hint("rebalance", *parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)

@@ -201,7 +201,7 @@ def write_sessions(sessions: DataFrame, path: str, mode: str = "insert") -> None
     (
         sessions.withColumn("month", month_of("created_at"))
         .repartitionByRange("month", "app", "user_id", "session_id")
-        .sortWithinPartitions("app", "user_id", "session_id", "created_at")
+        .sortWithinPartitions("month", "app", "user_id", "session_id", "created_at")
         .write.mode(spark_mode)
         .partitionBy("month")
         .parquet(path)

@@ -50,7 +50,7 @@ def dedupe_span_log(raw: DataFrame) -> DataFrame:
     ).select(*schemas.SPAN_LOG_COLUMNS, "copies")
 
 
-_TRACE_ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+_TRACE_ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def span_reasons() -> F.Column:
@@ -283,7 +283,7 @@ def write_span_log(raw: DataFrame, path: str, mode: str = "append") -> bool:
     (
         raw.withColumn("month", month_of("finish_date"))
         .repartitionByRange("month", "finish_date", "finish_time_us")
-        .sortWithinPartitions("finish_date", "finish_time_us", "trace_id")
+        .sortWithinPartitions("month", "finish_date", "finish_time_us", "trace_id")
         .write.mode(spark_mode)
         .partitionBy("month")
         .parquet(path)

@@ -481,8 +481,8 @@ def write_trace_table(trace: DataFrame, path: str, mode: str = "errorifexists")
     ``mode`` is a Spark save mode; by default an existing table is an error."""
     (
         trace.withColumn("FinishMonth", month_of("FinishDate"))
-        .repartition("FinishMonth", "TraceId")
-        .sortWithinPartitions("FinishDate", "TraceId")
+        .repartitionByRange("FinishMonth", "FinishDate", "TraceId")
+        .sortWithinPartitions("FinishMonth", "FinishDate", "TraceId")
         .write.mode(mode)
         .partitionBy("FinishMonth")
         .parquet(path)
@@ -585,9 +585,12 @@ def run_list_query_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_traced_queries_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traced_queries(
-        root_queries(_trace(spark, data_dir)), C.DEFAULT_RANGE_START, C.DEFAULT_RANGE_END
-    )
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    start, end = C.DEFAULT_RANGE_START, C.DEFAULT_RANGE_END
+    # On the raw column the range reaches the scan, and only its spans are attributed.
+    raw = t.span_log().filter(F.col("start_time_us").between(micros_of(start), micros_of(end) + 999))
+    return traced_queries(root_queries(attribute_spans(raw, t.query_log(), t.nodes())), start, end)
 
 
 def run_span_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ resulting table.
 
 from __future__ import annotations
 
+import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -216,16 +217,19 @@ def start_attribute_spans_stream(
 ) -> StreamingQuery:
     """Maintain the attributed trace table as both logs stream in.
 
-    Each micro-batch is merged into ``store`` as one increment named by its
-    batch id; spans whose matching query-log row arrives later are rewritten
+    Each micro-batch is merged into ``store`` as one increment named by the id
+    that the checkpoint keeps and by its batch id, so that a new checkpoint on an
+    old store adds to it; spans whose matching query-log row arrives later are rewritten
     in place. A replayed batch is a merged increment, so it changes nothing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        metadata = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+        stream_id = json.loads(metadata)["id"]
         batch = batch.persist()
         try:
             store.merge(
-                f"batch-{batch_id}",
+                f"batch-{stream_id}-{batch_id}",
                 batch.filter(F.col("kind") == "s").select("span.*"),
                 batch.filter(F.col("kind") == "q").select("q.*"),
             )
