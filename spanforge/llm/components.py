@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shuffle, and the join that spreads it can split its rows.
     """
     larger, smaller = F.greatest("a", "b"), F.least("a", "b")
-    nodes = edges.select("a").union(edges.select("b")).distinct()
-    edges = cut_lineage(edges.where("a <> b").select(larger.alias("a"), smaller.alias("b")).distinct())
+    given = cut_lineage(edges.select("a", "b"))  # its source may be costly, and it is read three times
+    nodes = given.select("a").union(given.select("b")).distinct()
+    edges = cut_lineage(given.where("a <> b").select(larger.alias("a"), smaller.alias("b")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -280,9 +280,10 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     named = sets.join(classes, sets.doc_id == classes.node, "left").select(
         *prints, F.coalesce("component", "doc_id").alias("component_id")
     )
-    return rows.join(named, prints, "left").select(
+    rows.join(named, prints, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    ).write.parquet(f"{folder}/classes")
+    return spark.read.parquet(f"{folder}/classes")
 
 
 def one_per_class(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
