@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from spanforge.llm.components import connected_components
 from spanforge.operators.lookup import small_side
-from spanforge.session import cut_lineage
+from spanforge.session import cut_lineage, work_dir
 
 #: Shorter lines only match exact copies: an edit may change their meaning.
 MIN_LENGTH = 32
-_LETTERS = "etaoinshrdlucmpg"
+#: Up to so many line ids (8 bytes each) are sent to every executor; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -31,17 +32,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("line_id", F.xxhash64("text"))
 
 
-def _parities(text: Column) -> Column:
-    """For some letters, one bit each: whether the text has an odd number of them.
-
-    An edit flips two bits at most, which rules out most pairs without their texts.
-    """
-    letters = F.split(F.lit(" ".join(_LETTERS)), " ")
-    return F.aggregate(
-        letters, F.lit(0), lambda bits, c: bits * 2 + (F.octet_length(text) - F.octet_length(F.replace(text, c))) % 2
-    )
-
-
 def _keys(places: list[tuple[int, int, int]], edits: int) -> Column:
     """Hashes of substrings of ``text`` (of length ``size``), each with the segment and line length that it may equal.
 
@@ -129,18 +119,24 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def similar_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different ``lines(line_id, text)`` within ``edits`` edits."""
-    long = lines.where(F.length("text") >= MIN_LENGTH).withColumn("odd", _parities(F.col("text")))
-    long = long.groupBy("line_id", "odd", F.length("text").alias("size")).agg(F.any_value("text").alias("text"))
-    facts = ("line_id", "size", "odd")
-    index = long.select(*(F.col(f).alias(n) for f, n in zip(facts, ("a", "a_size", "a_odd"))), F.explode(_index_keys(edits)).alias("key"))
-    probes = long.select(*(F.col(f).alias(n) for f, n in zip(facts, ("b", "b_size", "b_odd"))), F.explode(_probe_keys(edits)).alias("key"))
-    met = index.join(probes, "key").where(
-        ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b"))))
-        & (F.bit_count(F.col("a_odd").bitwiseXOR(F.col("b_odd"))) <= 2 * edits)
-    ).select("a", "b").distinct()
-    texts = [long.select(F.col("line_id").alias(n), F.col("text").alias(f"{n}_text")) for n in "ab"]
-    pairs = met.join(texts[0], "a").join(texts[1], "b")
+    """Pairs ``a``, ``b`` of different ``lines(line_id, text)`` within ``edits`` edits.
+
+    The distinct lines are written once. Only hashes go through the join that finds
+    candidates; texts are fetched for the lines that have one.
+    """
+    spark = lines.sparkSession
+    folder = work_dir(spark, "distinct-lines")
+    lines.where(F.length("text") >= MIN_LENGTH).select("line_id", "text").distinct().write.parquet(folder)
+    long = spark.read.parquet(folder)
+    sized = long.withColumn("size", F.length("text"))
+    index = sized.select(F.col("line_id").alias("a"), F.explode(_index_keys(edits)).alias("key"))
+    probes = sized.select(F.col("line_id").alias("b"), F.explode(_probe_keys(edits)).alias("key"))
+    met = cut_lineage(
+        index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
+    wanted = small_side(met.select("a").union(met.select("b")).distinct().toDF("line_id"), MAX_BROADCAST_IDS)
+    texts = cut_lineage(long.join(wanted, "line_id", "left_semi"))
+    pairs = met.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     return pairs.where(within_edits(F.col("a_text"), F.col("b_text"), edits)).select("a", "b")
 
 
@@ -159,7 +155,7 @@ def similar_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     links = pairs.select("a").union(pairs.select("b")).groupBy("a").agg(F.count("*").alias("links"))
     classes = connected_components(pairs).join(links.withColumnRenamed("a", "node"), "node")
     found = lines.select("doc_id", "line", "line_id").join(
-        small_side(classes.withColumnRenamed("node", "line_id")), "line_id", "left"
+        small_side(cut_lineage(classes.withColumnRenamed("node", "line_id"))), "line_id", "left"
     )
     return found.select(
         "doc_id", "line", "line_id", F.coalesce("component", "line_id").alias("class_id"),
