@@ -125,6 +125,18 @@ TRACE_TABLE_COLUMNS = [
     "Replica",
 ]
 
+TABLE_ACCESS = T.StructType(
+    [
+        T.StructField("access_id", T.LongType()),
+        T.StructField("trace_id", _STR),
+        T.StructField("span_id", _ID),
+        T.StructField("database", _STR),
+        T.StructField("table_name", _STR),
+        T.StructField("read_rows", T.LongType()),
+        T.StructField("read_bytes", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "span_log": SPAN_LOG,
     "query_log": QUERY_LOG,
@@ -132,4 +144,5 @@ TABLE_SCHEMAS = {
     "app_spans": APP_SPANS,
     "nodes": NODES,
     "requests": REQUESTS,
+    "table_access": TABLE_ACCESS,
 }

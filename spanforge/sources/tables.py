@@ -66,6 +66,9 @@ class Tables:
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "requests")
 
+    def table_access(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "table_access")
+
 
 def month_of(col) -> F.Column:
     """``year * 100 + month`` of a date or timestamp, the partition key of the tables."""

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("span_log", "query_log", "sessions", "app_spans", "nodes", "requests")
+TABLES = ("span_log", "query_log", "sessions", "app_spans", "nodes", "requests", "table_access")
 
 
 def data_root() -> str:

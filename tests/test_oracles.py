@@ -6,7 +6,7 @@ import os
 import pytest
 
 import support as S
-from spanforge.plans import appspans, increments, querylog, requests, sessions, spanlog, spans, structure, traces
+from spanforge.plans import appspans, errors, increments, querylog, requests, sessions, spanlog, spans, structure, traces, workload
 from spanforge.streaming import jobs as streams
 
 CASES = [
@@ -70,6 +70,10 @@ CASES = [
     (structure.run_span_self_time, structure.SPAN_SELF_TIME_SQL),
     (structure.run_broken_traces, structure.BROKEN_TRACES_SQL),
     (structure.run_host_call_edges, structure.HOST_CALL_EDGES_SQL),
+    (errors.run_error_origins, errors.ERROR_ORIGINS_SQL),
+    (workload.run_query_time_by_table, workload.QUERY_TIME_BY_TABLE_SQL),
+    (workload.run_workload_by_statement, workload.WORKLOAD_BY_STATEMENT_SQL),
+    (workload.run_unfinished_queries, workload.UNFINISHED_QUERIES_SQL),
     (streams.run_ingest_span_stream, spanlog.INGEST_SPAN_STREAM_SQL),
     (streams.run_app_span_stream_load, appspans.APP_SPAN_STREAM_LOAD_SQL),
     (streams.run_error_rate_stream, appspans.ERROR_RATE_STREAM_SQL),
