@@ -72,6 +72,11 @@ def _probe_keys(edits: int) -> Column:
     return _keys(places, edits)
 
 
+def _named(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``edits``.
 
@@ -89,10 +94,17 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
         return F.aggregate(halves, F.lit(0), longer)
 
+    def without_start(x: Column, y: Column) -> Column:
+        shared = common(F.least(F.length(x), F.length(y)), lambda n: F.left(x, n) == F.left(y, n))
+        return _named(shared, lambda n: F.struct(F.substr(x, n + 1).alias("x"), F.substr(y, n + 1).alias("y")))
+
+    def without_end(x: Column, y: Column) -> Column:
+        shared = common(F.least(F.length(x), F.length(y)), lambda n: F.right(x, n) == F.right(y, n))
+        return _named(
+            shared, lambda n: F.struct(F.left(x, F.length(x) - n).alias("x"), F.left(y, F.length(y) - n).alias("y"))
+        )
+
     width, middle = 2 * edits + 1, edits
-    least = F.least(F.length(a), F.length(b))
-    head = common(least, lambda n: F.left(a, n) == F.left(b, n))
-    tail = common(least - head, lambda n: F.right(a, n) == F.right(b, n))
 
     def run(x: Column, y: Column) -> Column:
         def step(reached: Column, i: Column) -> Column:
@@ -105,17 +117,17 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             for d in range(1, edits + 1):
                 skipped = reached[d - 1].bitwiseOR(F.shiftright(reached[d - 1], 1)).bitwiseOR(F.shiftleft(now[-1], 1))
                 now.append(reached[d].bitwiseAND(match).bitwiseOR(skipped).bitwiseAND(F.lit((1 << width) - 1)))
-            return F.array(*now)
+            # Once no diagonal is reached, none ever will be: the remaining characters cost nothing.
+            return F.when(reached[edits] == 0, reached).otherwise(F.array(*now))
 
         first = F.array(*(F.lit(((2 << d) - 1) << middle & ((1 << width) - 1)) for d in range(edits + 1)))
         steps = F.when(F.length(x) > 0, F.sequence(F.lit(1), F.length(x))).otherwise(F.array().cast("array<int>"))
         end = F.pow(F.lit(2), F.length(y) - F.length(x) + middle).cast("int")
         return F.aggregate(steps, first, step, lambda r: r[edits].bitwiseAND(end) > 0)
 
-    rest = [F.substring(s, head + 1, F.length(s) - head - tail) for s in (a, b)]
-    # A one-row array names the two rests, so that each is cut out once.
-    named = F.transform(F.array(F.struct(rest[0].alias("x"), rest[1].alias("y"))), lambda p: run(p["x"], p["y"]))
-    return F.when(F.abs(F.length(a) - F.length(b)) <= edits, named[0]).otherwise(F.lit(False))
+    rest = _named(without_start(a, b), lambda p: without_end(p["x"], p["y"]))
+    near = _named(rest, lambda p: run(p["x"], p["y"]))
+    return F.when(F.abs(F.length(a) - F.length(b)) <= edits, near).otherwise(F.lit(False))
 
 
 def similar_pairs(lines: DataFrame, edits: int) -> DataFrame:
