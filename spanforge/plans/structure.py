@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanforge.functions.ids import hex_span_id
-from spanforge.operators.tree import resolve_forest
+from spanforge.operators.tree import resolve_forest, subtree_sums
 from spanforge.session import ensure_utc
 from spanforge.sources.tables import Tables
 
@@ -52,7 +52,7 @@ def _hex_path(ids: F.Column) -> F.Column:
 def span_tree(raw: DataFrame) -> DataFrame:
     """Depth, root and hex path of every span; nulls on or below a cycle."""
     nodes = span_nodes(raw)
-    resolved = resolve_forest(nodes, "trace_id", "span_id", "tree_parent")
+    resolved = resolve_forest(nodes, "trace_id", "span_id", "tree_parent", paths=True)
     return nodes.join(resolved, ["trace_id", "span_id"]).select(
         "trace_id",
         "span_id",
@@ -67,29 +67,26 @@ def span_tree(raw: DataFrame) -> DataFrame:
 def subtree_totals(raw: DataFrame) -> DataFrame:
     """Descendant count and summed length (µs) of every span's subtree.
 
-    Each resolved span adds its length to every ancestor on its root path;
-    the additions are a partial aggregate per ``(trace, ancestor)``. The rows
-    exploded equal the total path length, the size of the span tree itself.
+    Sums travel up the trees by doubling distances, one row per span and round;
+    spans on or below a cycle get nulls.
     """
-    nodes = span_nodes(raw).withColumn(
-        "len", F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0))
-    )
-    resolved = resolve_forest(nodes, "trace_id", "span_id", "tree_parent")
-    spans = nodes.join(resolved, ["trace_id", "span_id"]).select(
-        "trace_id", "span_id", "len", "depth", "ids"
+    nodes = span_nodes(raw).select(
+        "trace_id",
+        "span_id",
+        "tree_parent",
+        F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0)).alias("len"),
+        F.lit(1).cast("long").alias("n"),
     )
-    below = (
-        spans.filter(F.col("depth") > 0)
-        .select("trace_id", "len", F.explode(F.slice("ids", 1, F.col("depth"))).alias("span_id"))
-        .groupBy("trace_id", "span_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("len").alias("s"))
+    resolved = resolve_forest(nodes, "trace_id", "span_id", "tree_parent").filter("depth is not null")
+    trees = nodes.join(resolved, ["trace_id", "span_id"], "left_semi")
+    below = subtree_sums(trees, "trace_id", "span_id", "tree_parent", ["n", "len"]).select(
+        "trace_id", "span_id", F.col("n").alias("descendants"), F.col("len").alias("below_us")
     )
-    ok = F.col("depth").isNotNull()
-    return spans.join(below, ["trace_id", "span_id"], "left").select(
+    return nodes.join(below, ["trace_id", "span_id"], "left").select(
         "trace_id",
         "span_id",
-        F.when(ok, F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("descendants"),
-        F.when(ok, F.col("len") + F.coalesce(F.col("s"), F.lit(0))).cast("long").alias("subtree_us"),
+        "descendants",
+        (F.col("len") + F.col("below_us")).alias("subtree_us"),
     )
 
 

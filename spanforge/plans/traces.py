@@ -33,7 +33,7 @@ from spanforge.functions.times import (
 from spanforge.operators.asof import asof_forward_join
 from spanforge.operators.lookup import small_side
 from spanforge.plans.spans import node_positions
-from spanforge.session import ensure_utc, work_dir
+from spanforge.session import cut_lineage, ensure_utc, work_dir
 from spanforge.sources.tables import Tables, month_of
 
 TRACE_VIEW = "otel_traces"
@@ -217,7 +217,8 @@ def _attribute_subset(
 
 
 def _query_span_rows(raw: DataFrame, query_log: DataFrame, query_id: str, as_of) -> DataFrame:
-    ids = query_trace_ids(raw, query_log, query_id, as_of)
+    """Span-log rows of the query's traces; the trace ids are found once and written."""
+    ids = cut_lineage(query_trace_ids(raw, query_log, query_id, as_of))
     return raw.join(ids, hex_trace_id(raw["trace_id"]) == ids["TraceId"], "left_semi")
 
 
@@ -230,7 +231,8 @@ def query_spans_table(
 ) -> DataFrame:
     """:func:`spans_for_query` from the raw logs: the trace-table rows of the
     query's traces, attributing only the spans of those traces."""
-    return _attribute_subset(_query_span_rows(raw, query_log, query_id, as_of), query_log, nodes, as_of)
+    rows = cut_lineage(_query_span_rows(raw, query_log, query_id, as_of))
+    return _attribute_subset(rows, query_log, nodes, as_of)
 
 
 def query_trace_detail(
@@ -246,13 +248,14 @@ def query_trace_detail(
     The panel's order (start to the millisecond, hex span id, hex parent id)
     depends only on raw columns and attribution changes only the resource
     attributes, so the earliest ``limit`` rows are chosen first, as a
-    distributed top-k, and only those rows are attributed.
+    distributed top-k, and only those rows are attributed. They are written first,
+    so that rows which tie at the limit are picked once.
     """
     rows = _query_span_rows(raw, query_log, query_id, as_of)
     top = rows.orderBy(
         trunc_ms_micros("start_time_us"), hex_span_id("span_id"), hex_parent_id("parent_span_id")
     ).limit(limit)
-    return trace_detail(_attribute_subset(top, query_log, nodes, as_of), query_id, limit, prefiltered=True)
+    return trace_detail(_attribute_subset(cut_lineage(top), query_log, nodes, as_of), query_id, limit, prefiltered=True)
 
 
 def query_window_spans(
@@ -282,7 +285,7 @@ def query_window_spans(
     )
     if same_day:
         rows = rows.filter(F.col("finish_date") == F.to_date(F.timestamp_micros(F.lit(hi))))
-    return _attribute_subset(rows, query_log, nodes, as_of)
+    return _attribute_subset(cut_lineage(rows), query_log, nodes, as_of)
 
 
 def query_roots(

@@ -60,7 +60,7 @@ def test_forest_resolution_matches_brute_force(spark):
         for k, v in _brute_depths(edges).items():
             expected[(g, k)] = v
     df = spark.createDataFrame(rows, "g int, node long, parent long")
-    got = {(r.g, r.node): (r.depth, r.ids) for r in resolve_forest(df, "g", "node", "parent").collect()}
+    got = {(r.g, r.node): (r.depth, r.ids) for r in resolve_forest(df, "g", "node", "parent", paths=True).collect()}
     assert got == expected
 
 

@@ -44,7 +44,7 @@ def test_trailing_characters_invalidate_headers(spark, end, valid):
 
 def test_small_cycle_beside_a_large_trace(spark):
     rows = [("big", i, i - 1 if i else None) for i in range(300)] + [("loop", 1, 2), ("loop", 2, 1), ("loop", 3, 1)]
-    got = resolve_forest(spark.createDataFrame(rows, "g string, id long, parent long"), "g", "id", "parent").collect()
+    got = resolve_forest(spark.createDataFrame(rows, "g string, id long, parent long"), "g", "id", "parent", paths=True).collect()
     assert len(got) == len(rows)
     assert all(r.depth == r.id and r.ids == list(range(r.id + 1)) for r in got if r.g == "big")
     assert all(r.depth is None for r in got if r.g == "loop")
