@@ -37,8 +37,10 @@ def span_latency_anomalies(
     History is every span that started before ``as_of - recent_days``; recent
     spans started from then on. The baseline per (operation, host, hour of day)
     is the mean and standard deviation of ``ln(1 + duration_ms)`` over history,
-    so one slow outlier does not dominate it. A recent span is flagged when its
-    z-score reaches ``z_threshold`` and its baseline has ``min_history`` spans.
+    so one slow outlier does not dominate it. A recent span is flagged ``slow`` or
+    ``fast`` when its z-score reaches ``z_threshold``. One whose history has fewer than
+    ``min_history`` spans, or only equal durations, can't be judged and is returned
+    with the direction ``no baseline`` and no z-score.
     """
     cut = micros_of(as_of) - recent_days * _DAY_US
     d_ms = (F.col("finish_time_us") - F.col("start_time_us")) / 1000.0
@@ -61,22 +63,25 @@ def span_latency_anomalies(
             F.avg("ld").alias("mu"),
             F.stddev_samp("ld").alias("sigma"),
         )
-        .filter((F.col("history_spans") >= min_history) & (F.col("sigma") > 0))
     )
     recent = spans.filter(F.col("start_time_us") >= cut)
-    scored = recent.join(baseline, keys).withColumn(
-        "z_score", (F.col("ld") - F.col("mu")) / F.col("sigma")
+    known = (F.col("history_spans") >= min_history) & (F.col("sigma") > 0)
+    scored = recent.join(baseline, keys, "left").withColumn(
+        "z_score", F.when(known, (F.col("ld") - F.col("mu")) / F.col("sigma"))
     )
-    return scored.filter(F.abs("z_score") >= z_threshold).select(
+    return scored.filter(F.col("z_score").isNull() | (F.abs("z_score") >= z_threshold)).select(
         "trace_id",
         "span_id",
         *keys,
         F.timestamp_micros("start_time_us").alias("start_time"),
         "duration_ms",
         F.expm1("mu").alias("baseline_ms"),
-        "history_spans",
+        F.coalesce("history_spans", F.lit(0).cast("long")).alias("history_spans"),
         "z_score",
-        F.when(F.col("z_score") > 0, F.lit("slow")).otherwise(F.lit("fast")).alias("direction"),
+        F.when(F.col("z_score").isNull(), "no baseline")
+        .when(F.col("z_score") > 0, "slow")
+        .otherwise("fast")
+        .alias("direction"),
     )
 
 
@@ -118,34 +123,33 @@ def trace_shapes(raw: DataFrame) -> DataFrame:
     )
 
 
-def trace_shape_clusters(raw: DataFrame, outlier_factor: float = 3.0, min_traces: int = 5) -> DataFrame:
-    """Group traces by exact structure and flag timing outliers within each shape.
+def _band(column: str):
+    """Power-of-two band of a count or duration: 0, 1-2, 3-6, 7-14 and so on."""
+    return F.floor(F.log2(F.greatest(F.col(column), F.lit(0)) + 1)).cast("string")
 
-    A shape is the tuple (spans, depth, hosts, widest fan-out, query spans);
-    recurring query plans share one. Per shape, the approximate median
-    duration is the norm; a trace is an outlier when it runs longer than
-    ``outlier_factor`` times that median in a shape seen at least
-    ``min_traces`` times, or when its shape is unique.
+
+def trace_shape_clusters(raw: DataFrame, outlier_factor: float = 3.0) -> DataFrame:
+    """Group traces by structure and timing, and flag those far slower than their like.
+
+    A shape is the depth and host count with the power-of-two bands of span count,
+    widest fan-out and query spans, so runs of one query plan share it although they
+    read a few parts more or less. A cluster is a shape and a duration band. A trace
+    is an outlier when it runs longer than ``outlier_factor`` times the approximate
+    median duration of its shape; being rare makes none.
     """
     shapes = trace_shapes(raw)
-    sig = F.concat_ws(
-        "/",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("cycle")) for c in ("spans", "depth", "hosts", "max_fanout", "query_spans")],
-    )
-    shapes = shapes.withColumn("shape", sig)
+    parts = [_band("spans"), F.coalesce(F.col("depth").cast("string"), F.lit("cycle")), F.col("hosts").cast("string")]
+    shapes = shapes.withColumn("shape", F.concat_ws("/", *parts, _band("max_fanout"), _band("query_spans")))
     per_shape = shapes.groupBy("shape").agg(
         F.count(F.lit(1)).alias("shape_traces"),
         F.percentile_approx("duration_ms", 0.5, 10_000).alias("shape_median_ms"),
     )
     out = shapes.join(per_shape, "shape")
-    outlier = (F.col("shape_traces") == 1) | (
-        (F.col("shape_traces") >= min_traces)
-        & (F.col("duration_ms") > F.lit(outlier_factor) * F.col("shape_median_ms"))
-    )
+    outlier = F.col("duration_ms") > F.lit(outlier_factor) * F.col("shape_median_ms")
     return out.select(
         "trace_id",
         "shape",
-        F.xxhash64("shape").alias("shape_id"),
+        F.concat_ws("/", "shape", _band("duration_ms")).alias("cluster"),
         "spans",
         "depth",
         "hosts",

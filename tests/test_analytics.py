@@ -36,9 +36,12 @@ def test_latency_anomaly_is_flagged(spark):
     rows.append(_span(slow, as_of - dt.timedelta(hours=15), 5000))  # recent, same hour of day
     normal = len(rows)
     rows.append(_span(normal, as_of - dt.timedelta(hours=15) + dt.timedelta(minutes=5), 102))
+    new = len(rows)
+    rows.append(_span(new, as_of - dt.timedelta(hours=15), 100, op="never seen before"))
     raw = spark.createDataFrame(rows, schemas.SPAN_LOG)
-    got = analytics.span_latency_anomalies(raw, as_of=as_of, min_history=20).collect()
-    assert [int(r.span_id) for r in got] == [slow + 1]
+    got = analytics.span_latency_anomalies(raw, as_of=as_of, min_history=20).orderBy("span_id").collect()
+    assert [int(r.span_id) for r in got] == [slow + 1, new + 1]
+    assert got[1].direction == "no baseline" and got[1].history_spans == 0 and got[1].z_score is None
     assert got[0].direction == "slow" and 99 < got[0].baseline_ms < 105
 
 
@@ -73,7 +76,16 @@ def test_trace_shapes_match_brute_force(spark):
         assert math.isclose(g.duration_ms, (max(r.finish_time_us for r in rs) - min(r.start_time_us for r in rs)) / 1000)
     clusters = analytics.trace_shape_clusters(raw)
     assert clusters.count() == len(by_trace)
-    assert clusters.filter(F.col("shape_traces") == 1).filter(~F.col("is_outlier")).count() == 0
+    assert clusters.filter((F.col("shape_traces") == 1) & F.col("is_outlier")).count() == 0
+
+
+def test_slow_trace_is_an_outlier_of_its_shape(spark):
+    start = dt.datetime(2026, 3, 1)
+    rows = [_span(i, start, 100 + i) for i in range(10)] + [_span(10, start, 5000)]
+    rows += [_span(11 + i, start, 100, trace="00000000-0000-4000-8000-999999999999") for i in range(3)]  # a rare shape
+    got = analytics.trace_shape_clusters(spark.createDataFrame(rows, schemas.SPAN_LOG)).collect()
+    assert len(got) == 12 and [r.duration_ms for r in got if r.is_outlier] == [5000.0]
+    assert len({r.shape for r in got}) == 2 and len({r.cluster for r in got}) == 3
 
 
 def test_sampled_volume_bound(spark):
