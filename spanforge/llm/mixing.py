@@ -2,7 +2,7 @@
 
 Iterative proportional fitting rakes the token weights of all combinations of, say,
 source, language and topic until every marginal matches its target. A document is
-then drawn with the probability that its combination's weight implies.
+then drawn with the probability that its combination's weight implies, at most 1.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from spanforge.session import work_dir
 
 #: Values of one dimension that get a target of their own; smaller ones share one.
 MAX_VALUES = 200
+#: Share of all tokens that is drawn if neither a share nor targets are given.
+KEPT_SHARE = 0.6
 REST = "(rest)"
 NONE = "(none)"
 TOPICS = 8
@@ -63,64 +65,94 @@ def tempered_targets(weights: dict[str, float], power: float) -> dict[str, float
     return {k: v / total for k, v in raised.items()}
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9) -> np.ndarray:
+def rake(
+    weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, most: np.ndarray | float = np.inf
+) -> np.ndarray:
     """Scale a table of weights, one axis after the other, until its marginals fit.
 
-    Combinations without weight stay empty. If they make the targets contradict one
-    another, the loop ends once a pass changes nothing more than ``tolerance``, or
-    after 1,000 passes, with the last axis exact.
+    No weight exceeds its place in ``most``: it stays there, and the others make up for
+    it. Combinations without weight stay empty. If they or the limits make the targets
+    contradict one another, the loop ends once a pass changes nothing more than
+    ``tolerance``, or after 1,000 passes, with the last axis fitted best.
     """
-    fitted = weights / max(weights.sum(), 1e-300)
+    fitted = np.minimum(weights / max(weights.sum(), 1e-300), most)
     for _ in range(1000):
         before = fitted
         for axis, target in enumerate(targets):
             others = tuple(i for i in range(fitted.ndim) if i != axis)
             sums = fitted.sum(axis=others)
-            factor = np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0)
-            fitted = fitted * np.expand_dims(factor, others)
+            full = np.where((target > sums) & (sums > 0), np.where(fitted >= most, fitted, 0).sum(axis=others), 0)
+            free = sums - full
+            factor = np.divide(target - full, free, out=np.ones_like(sums), where=free > 1e-15 * sums)
+            fitted = np.minimum(fitted * np.expand_dims(factor, others), most)
         if np.abs(fitted - before).max(initial=0) < tolerance:
             break
     return fitted
 
 
+def within_limits(goal: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares in proportion to ``goal`` that sum to 1, but for those that reach their limit in ``most``."""
+    goal, full = goal / max(goal.sum(), 1e-300), np.zeros(len(goal), bool)
+    while True:
+        rest = goal[~full].sum()
+        scaled = np.where(full, most, goal * ((1 - most[full].sum()) / rest if rest > 0 else 0))
+        over = ~full & (scaled > most)
+        if not over.any():
+            return scaled
+        full |= over
+
+
 def mixing_probabilities(
-    docs: DataFrame, dimensions: list[str], power: float = 0.7, targets: dict[str, dict[str, float]] | None = None
+    docs: DataFrame,
+    dimensions: list[str],
+    power: float = 0.7,
+    targets: dict[str, dict[str, float]] | None = None,
+    keep: float | None = None,
 ) -> DataFrame:
     """The probability with which each combination of dimension values is drawn.
 
     ``docs`` needs ``tokens`` and the dimensions. ``targets`` gives the share of each
     value; a dimension without targets gets tempered ones (see :func:`tempered_targets`).
-    Per dimension, the ``MAX_VALUES`` heaviest values stand for themselves and the
-    others share one class, so the raked table has a bounded size. The scale is the
-    largest at which no probability exceeds 1, so the marginals hold in expectation.
+    ``keep`` is the share of all tokens to draw. Values and combinations that are too
+    small for their part of it are kept whole, and the others make up for them, so a rare
+    value never decides how much of the rest stays. Without ``keep``, it is the
+    largest share at which the given targets can hold, or ``KEPT_SHARE`` if none are given.
 
     Returns the columns of ``dimensions`` (nulls as ``(none)``, merged values as
     ``(rest)``), ``tokens`` and ``probability``.
     """
-    spark, cells, shares = docs.sparkSession, docs, []
+    spark, cells = docs.sparkSession, docs
     for name in dimensions:
         cells = cells.withColumn(name, F.coalesce(F.col(name).cast("string"), F.lit(NONE)))
     cells = cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     for name in dimensions:
         top = cells.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(MAX_VALUES).collect()
-        kept = {r[name]: float(r.n) for r in top}
-        cells = cells.withColumn(name, F.when(F.col(name).isin(list(kept)), F.col(name)).otherwise(F.lit(REST)))
-        shares.append(kept)
+        cells = cells.withColumn(name, F.when(F.col(name).isin([r[name] for r in top]), F.col(name)).otherwise(F.lit(REST)))
     rows = cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).collect()
     values = [sorted({r[name] for r in rows}) for name in dimensions]
+    index = [{v: i for i, v in enumerate(known)} for known in values]
     table = np.zeros([len(v) for v in values])
-    places = [tuple(v.index(r[name]) for v, name in zip(values, dimensions)) for r in rows]
+    places = [tuple(at[r[name]] for at, name in zip(index, dimensions)) for r in rows]
     for place, r in zip(places, rows):
         table[place] = r.tokens
-    goals = []
+    total = max(table.sum(), 1.0)
+    budget = total * (keep if keep is not None else 1.0 if targets else KEPT_SHARE)
+    goals, marginals = [], []
     for axis, name in enumerate(dimensions):
         sums = table.sum(axis=tuple(i for i in range(table.ndim) if i != axis))
-        goal = (targets or {}).get(name) or tempered_targets(dict(zip(values[axis], sums)), power)
+        given = (targets or {}).get(name)
+        goal = given or tempered_targets(dict(zip(values[axis], sums)), power)
         goal = np.array([goal.get(v, 0.0) for v in values[axis]])
-        goals.append(goal / max(goal.sum(), 1e-300))
-    factor = np.divide(rake(table, goals), table, out=np.zeros_like(table), where=table > 0)
-    factor /= factor.max(initial=0) or 1.0
-    found = [(*(r[n] for n in dimensions), r.tokens, float(factor[p])) for p, r in zip(places, rows)]
+        goal /= max(goal.sum(), 1e-300)
+        wanted = goal > 0
+        if given and wanted.any():
+            budget = min(budget, sums[wanted].sum() if keep is not None else (sums[wanted] / goal[wanted]).min())
+        goals.append(goal)
+        marginals.append(sums)
+    goals = [within_limits(goal, sums / budget) for goal, sums in zip(goals, marginals)]
+    fitted = rake(table, goals, most=table / budget)
+    chance = np.divide(fitted * budget, table, out=np.zeros_like(table), where=table > 0).clip(0, 1)
+    found = [(*(r[n] for n in dimensions), r.tokens, float(chance[p])) for p, r in zip(places, rows)]
     schema = ", ".join(f"`{n}` string" for n in dimensions)
     return spark.createDataFrame(found, f"{schema}, tokens long, probability double")
 

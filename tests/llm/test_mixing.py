@@ -41,3 +41,16 @@ def test_many_values_share_a_class_and_empty_tables(spark, monkeypatch):
     assert len(got) == 71 and all(0 <= r.probability <= 1 for r in got)
     assert all(r.probability > 0 for r in got if r.tokens)
     assert sampled(docs.limit(0), ["source", "topic"]).count() == 0
+
+
+def test_a_rare_value_does_not_shrink_the_rest(spark):
+    rows = [(i, f"s{i % 3}", "de" if i % 4 else "en", 100) for i in range(3000)]
+    stray = [(9999, "s0", "xx", 100)]
+    for extra in ([], stray):
+        docs = spark.createDataFrame(rows + extra, "doc_id long, source string, lang string, tokens long")
+        got = sampled(docs, ["source", "lang"]).collect()
+        total = sum(r.tokens for r in got)
+        assert abs(sum(r.tokens * r.probability for r in got) / total - mixing.KEPT_SHARE) < 1e-3
+    assert [r.probability for r in got if r.lang == "xx"] == [1.0]
+    half = sampled(docs, ["source", "lang"], keep=0.5).collect()
+    assert abs(sum(r.tokens * r.probability for r in half) / total - 0.5) < 1e-3
