@@ -7,6 +7,8 @@ then drawn with the probability that its combination's weight implies, at most 1
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,12 @@ from pyspark.sql import functions as F
 
 from spanforge.llm import tokens
 from spanforge.operators.lookup import small_side
-from spanforge.session import work_dir
+from spanforge.session import cut_lineage, work_dir
 
-#: Values of one dimension that get a target of their own; smaller ones share one.
-MAX_VALUES = 200
+#: Up to so many possible combinations of values are fitted in memory, more by joins.
+MAX_VALUES = 300_000
 #: Share of all tokens that is drawn if neither a share nor targets are given.
 KEPT_SHARE = 0.6
-REST = "(rest)"
 NONE = "(none)"
 TOPICS = 8
 
@@ -118,17 +119,16 @@ def mixing_probabilities(
     value never decides how much of the rest stays. Without ``keep``, it is the
     largest share at which the given targets can hold, or ``KEPT_SHARE`` if none are given.
 
-    Returns the columns of ``dimensions`` (nulls as ``(none)``, merged values as
-    ``(rest)``), ``tokens`` and ``probability``.
+    Returns the columns of ``dimensions`` (nulls as ``(none)``), ``tokens`` and ``probability``.
     """
     spark, cells = docs.sparkSession, docs
     for name in dimensions:
         cells = cells.withColumn(name, F.coalesce(F.col(name).cast("string"), F.lit(NONE)))
-    cells = cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    for name in dimensions:
-        top = cells.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(MAX_VALUES).collect()
-        cells = cells.withColumn(name, F.when(F.col(name).isin([r[name] for r in top]), F.col(name)).otherwise(F.lit(REST)))
-    rows = cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).collect()
+    cells = cut_lineage(cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+    distinct = cells.agg(*(F.count_distinct(name) for name in dimensions)).first()
+    if math.prod(distinct) > MAX_VALUES:
+        return _fitted_by_joins(cells, dimensions, power, targets or {}, keep)
+    rows = cells.collect()
     values = [sorted({r[name] for r in rows}) for name in dimensions]
     index = [{v: i for i, v in enumerate(known)} for known in values]
     table = np.zeros([len(v) for v in values])
@@ -157,17 +157,72 @@ def mixing_probabilities(
     return spark.createDataFrame(found, f"{schema}, tokens long, probability double")
 
 
+def _fitted_by_joins(
+    cells: DataFrame, dimensions: list[str], power: float, targets: dict[str, dict[str, float]], keep: float | None
+) -> DataFrame:
+    """:func:`mixing_probabilities` of ``cells``, by grouped sums and joins.
+
+    Takes the steps of :func:`within_limits` and :func:`rake` for any number of values.
+    It ends once a pass moves less than a millionth of the tokens, or after 100 passes.
+    """
+    spark = cells.sparkSession
+    total = float(cells.agg(F.sum("tokens")).first()[0])
+    budget = total * (keep if keep is not None else 1.0 if targets else KEPT_SHARE)
+    goals = {}
+    for name in dimensions:
+        sums = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("most"))
+        if given := targets.get(name):
+            listed = spark.createDataFrame([(k, float(v)) for k, v in given.items()], f"`{name}` string, goal double")
+            sums = sums.join(small_side(listed), name, "left").withColumn("goal", F.coalesce("goal", F.lit(0.0)))
+        else:
+            sums = sums.withColumn("goal", F.pow("most", F.lit(power)))
+        goals[name] = sums = cut_lineage(sums)
+        if given:
+            wanted = sums.where("goal > 0").agg(F.sum("goal"), F.sum("most"), F.min(F.col("most") / F.col("goal"))).first()
+            if wanted[0]:
+                budget = min(budget, wanted[1] if keep is not None else wanted[0] * wanted[2])
+    for name, sums in goals.items():
+        scale = 0.0
+        while True:
+            over = F.col("goal") * scale >= F.col("most")
+            full, rest = sums.agg(
+                F.sum(F.when(over, F.col("most")).otherwise(0.0)), F.sum(F.when(over, 0.0).otherwise(F.col("goal")))
+            ).first()
+            wider = (budget - full) / rest if rest > 0 else scale
+            if wider <= scale * (1 + 1e-12):
+                break
+            scale = wider
+        goals[name] = sums.select(name, F.least(F.col("goal") * scale, "most").alias("goal"))
+
+    state = cells.withColumn("drawn", F.col("tokens") * (budget / total))
+    for _ in range(100):
+        state = state.withColumn("before", F.col("drawn"))
+        for name in dimensions:
+            full = F.when(F.col("drawn") >= F.col("tokens"), F.col("drawn")).otherwise(0.0)
+            sums = state.groupBy(name).agg(F.sum("drawn").alias("sum"), F.sum(full).alias("full"))
+            fixed = F.when(F.col("goal") > F.col("sum"), F.col("full")).otherwise(0.0)
+            free = F.col("sum") - fixed
+            factor = F.when(free > 1e-15 * F.col("sum"), (F.col("goal") - fixed) / free).otherwise(1.0)
+            factors = sums.join(goals[name], name).select(name, factor.alias("factor"))
+            state = cut_lineage(
+                state.join(small_side(cut_lineage(factors)), name)
+                .withColumn("drawn", F.least(F.col("drawn") * F.col("factor"), F.col("tokens").cast("double")))
+                .drop("factor")
+            )
+        if state.agg(F.sum(F.abs(F.col("drawn") - F.col("before")))).first()[0] < 1e-6 * budget:
+            break
+    return state.select(*dimensions, "tokens", (F.col("drawn") / F.col("tokens")).alias("probability"))
+
+
 def draw(docs: DataFrame, probabilities: DataFrame, dimensions: list[str], seed: int = 3) -> DataFrame:
     """``docs`` with ``probability`` and ``sampled``, drawn by a seeded hash of ``doc_id``.
 
     All rows come back; keep those with ``sampled``. Documents without tokens carry no
     weight and are never drawn. Rows with equal ids and equal dimensions share their draw.
     """
-    known = {n: [r[0] for r in probabilities.select(n).distinct().collect()] for n in dimensions}
     docs, cells = docs.drop("probability", "sampled"), probabilities.drop("tokens")
     for name in dimensions:
-        value = F.coalesce(F.col(name).cast("string"), F.lit(NONE))
-        docs = docs.withColumn(f"_{name}", F.when(value.isin(known[name]), value).otherwise(F.lit(REST)))
+        docs = docs.withColumn(f"_{name}", F.coalesce(F.col(name).cast("string"), F.lit(NONE)))
         cells = cells.withColumnRenamed(name, f"_{name}")
     number = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(F.lit(0.0))

@@ -33,7 +33,7 @@ def test_sample_follows_targets(spark):
     assert abs(drawn / total - 1) < 0.1
 
 
-def test_many_values_share_a_class_and_empty_tables(spark, monkeypatch):
+def test_many_values_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_VALUES", 2)
     rows = [(i, f"s{i % 7}", "" if i == 0 else "a b") for i in range(70)] + [(None, None, None)]
     docs = mixing.with_tokens_and_topic(spark.createDataFrame(rows, "doc_id long, source string, text string"))
@@ -54,3 +54,20 @@ def test_a_rare_value_does_not_shrink_the_rest(spark):
     assert [r.probability for r in got if r.lang == "xx"] == [1.0]
     half = sampled(docs, ["source", "lang"], keep=0.5).collect()
     assert abs(sum(r.tokens * r.probability for r in half) / total - 0.5) < 1e-3
+
+
+def test_every_value_keeps_its_own_target(spark, monkeypatch):
+    rows = [(i, f"s{i % 300:03}", f"l{i % 7 % 3}", 50 + i % 11) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    goals = {"source": {f"s{i:03}": 2.0 if i > 250 else 1.0 for i in range(300)}}
+    tables = []
+    for limit in (mixing.MAX_VALUES, 2):
+        monkeypatch.setattr(mixing, "MAX_VALUES", limit)
+        found = mixing.mixing_probabilities(docs, ["source", "lang"], targets=goals).collect()
+        tables.append({(r.source, r.lang): r.probability for r in found})
+        drawn = {}
+        for r in found:
+            drawn[r.source] = drawn.get(r.source, 0) + r.tokens * r.probability
+        assert len(drawn) == 300
+        assert all(abs(drawn[s] / drawn["s000"] - goal) < 1e-2 for s, goal in goals["source"].items())
+    assert all(abs(p - tables[1][k]) < 1e-2 for k, p in tables[0].items())
