@@ -5,6 +5,10 @@ some positions of a window, so a match survives substitutions at the others. All
 windows of the benchmark are hashed under a few fixed masks; every window of every
 document is looked up in those hashes. A hit fixes how the two texts line up, and
 the aligned words around it are then compared one by one.
+
+The masks are chosen so that none of the allowed overlaps escapes: wherever the changed
+words of an overlap lie, one mask fits between them. Items too short for that are looked
+up by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -18,8 +22,12 @@ from pyspark.sql import functions as F
 
 from spanforge.llm import tokens
 
-#: Word positions that count, of a window of eleven words; the others may differ.
-MASKS = ("11111100000", "11011011010", "10101101101", "00000111111")
+#: Word positions that count in a window; the others may differ.
+MASKS = ("111011", "110100011", "10010111", "111001001")
+#: Items with fewer words must occur word for word: one other word makes them another phrase.
+MASKED_WORDS = 11
+#: Items with fewer words are everyday phrases, which tell nothing about where a text is from.
+LEAST_WORDS = 4
 #: An overlap is this many aligned words in a row, or the whole item if it is shorter,
 OVERLAP_WORDS = 13
 #: of which this share is equal.
@@ -56,10 +64,12 @@ class SeedIndex:
         lengths = np.concatenate([np.diff(b) for _, _, b in parts])
         self.bounds = np.concatenate([[0], np.cumsum(lengths)])
         owner = np.repeat(np.arange(len(lengths)), lengths)
+        short = [n for n in np.unique(lengths).tolist() if LEAST_WORDS <= n < MASKED_WORDS]
         self.tables = []
-        for mask in MASKS:
+        for mask, chosen in [(m, lengths >= MASKED_WORDS) for m in MASKS] + [("1" * n, lengths == n) for n in short]:
             seeds = _seeds(self.hashes, mask)
-            inside = np.flatnonzero(owner[: len(seeds)] == owner[len(self.hashes) - len(seeds) :])
+            first = owner[: len(seeds)]
+            inside = np.flatnonzero((first == owner[len(self.hashes) - len(seeds) :]) & chosen[first])
             seeds = seeds[inside]
             order = np.argsort(seeds, kind="stable")
             seen = np.zeros(1 << 22, bool)
@@ -120,9 +130,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. A passage is shared when, lined up without
     gaps, ``OVERLAP_WORDS`` successive words (or the whole item if it is shorter)
-    are equal but for a quarter of them. A-Z compare in lower case. Items with fewer
-    words than a seed's window, null and empty texts match nothing; repeated rows
-    each count; a null ``item_id`` is given as -1.
+    are equal but for a quarter of them; items under ``MASKED_WORDS`` words must be
+    equal throughout. A-Z compare in lower case. Items under ``LEAST_WORDS`` words, null
+    and empty texts match nothing; repeated rows each count; a null ``item_id`` is given as -1.
 
     Returns ``doc_id``, ``item_id``, ``doc_word`` (position of the overlap's first
     word), ``n_words`` and ``n_equal``. The benchmark is the query set of the search:

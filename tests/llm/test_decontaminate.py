@@ -1,7 +1,10 @@
 """Planted benchmark passages are found in spite of changed words; other texts are not."""
 
+import itertools
 import random
 
+import pytest
+
 from spanforge.llm import decontaminate
 
 
@@ -36,3 +39,26 @@ def test_empty_tables(spark):
     assert decontaminate.benchmark_overlaps(docs, none).count() == 0
     some = spark.createDataFrame([(None, None), (1, "a b")], "item_id long, text string")
     assert decontaminate.benchmark_overlaps(docs, some).count() == 0
+
+
+@pytest.mark.parametrize("length", [11, 12, 13])
+def test_masks_hit_every_allowed_pattern_of_changes(length):
+    changes = int((1 - decontaminate.MIN_EQUAL) * length)
+    places = [
+        {start + i for i, used in enumerate(mask) if used == "1"}
+        for mask in decontaminate.MASKS
+        for start in range(length - len(mask) + 1)
+    ]
+    for changed in itertools.combinations(range(length), changes):
+        assert any(place.isdisjoint(changed) for place in places), changed
+
+
+def test_short_items_are_found_word_for_word(spark):
+    words = [f"w{i}" for i in range(40)]
+    benchmark = [(n, " ".join(words[n : 2 * n])) for n in range(4, 13)]
+    rows = [(n, f"a b {text.upper()} c") for n, text in benchmark]
+    rows += [(100 + n, f"a b {text} c".replace(f"w{n + 1} ", "changed ")) for n, text in benchmark]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decontaminate.benchmark_overlaps(docs, spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect() if r.n_equal == r.n_words} >= {(n, n) for n, _ in benchmark}
+    assert {r.doc_id for r in got.collect() if r.doc_id > 100} == {111, 112}
