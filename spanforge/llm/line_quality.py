@@ -6,9 +6,9 @@ documents that hold a line are counted per host. Lines above the limits are remo
 a document that loses nearly all its words is rejected.
 
 Copies of one document are not evidence of boilerplate: they share all their lines.
-So documents count as distinct by three min-hashes of their whole text, on which
-copies and near copies mostly agree, and a line is only removed if most of the documents
-that hold it are distinct in that sense.
+So documents count as distinct by a hash of all their words, and a line is only removed
+if most of the documents that hold it are distinct in that sense. Pages that hold little
+but the same menu still differ in the rest, so they count one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ MIN_DISTINCT = 0.5
 #: A document with a smaller share of its words left is depleted.
 MIN_WORDS_LEFT = 0.2
 
-_DRAWS = np.random.Generator(np.random.PCG64(2)).integers(1, 1 << 62, 3, dtype=np.uint64) * 2 + 1
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "print")
@@ -72,14 +71,6 @@ def _measure(block: tokens.Block) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     for i in range(3):
         covered[begin[twice] + i] = True
 
-    # Min-hashes of a text's windows, or of its words if it has no window.
-    least = np.zeros(block.size, np.uint64)
-    for values, bounds in ((hashes, found.bounds), (triples, cuts)):
-        full = np.flatnonzero(np.diff(bounds))
-        if len(full):
-            drawn = (np.minimum.reduceat(values * f, bounds[full]) for f in _DRAWS)
-            least[full] = sum(tokens.mix(d + f) for d, f in zip(drawn, _DRAWS))
-
     breaks = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets)
     line = np.searchsorted(breaks, found.starts, side="right") - 1
     first = np.flatnonzero(np.diff(line, prepend=-1))
@@ -90,18 +81,19 @@ def _measure(block: tokens.Block) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     order, same = _repeated(text[first], exact(starts, ends))
     again = np.zeros(len(first), bool)
     again[order[same]] = True
-    normal = tokens.RangeHash(block.hasher(lower=True)(found.starts, found.ends))(first, last)
+    ranges = tokens.RangeHash(block.hasher(lower=True)(found.starts, found.ends))
+    normal, whole = ranges(first, last), ranges(found.bounds[:-1], found.bounds[1:])
 
     measures = [
         found.counts, block.count(letters), block.count(_SYMBOLS[block.data]),
         np.bincount(text[first][again], minlength=block.size), _marked(found.bounds, covered),
-        least.view(np.int64),
+        whole.view(np.int64),
     ]
     return measures, text[first], normal.view(np.int64), last - first
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, host, text)`` measured: counts, min-hashes, and hash and words of each line."""
+    """``docs(doc_id, host, text)`` measured: counts, a hash of all words, and hash and words of each line."""
 
     def measure(batches):
         for batch in batches:

@@ -53,6 +53,19 @@ def test_menus_go_and_copies_stay(spark):
     assert texts == {d: t.split("\n")[1] if d < 200 else t for d, _, t in rows if not 100 <= d < 140}
 
 
+def test_stub_pages_are_distinct_by_their_few_own_words(spark):
+    rng = random.Random(8)
+
+    def prose(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    menu = [prose(25) for _ in range(8)]
+    rows = [(i, "host", "\n".join([*menu, prose(10)])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    got = line_quality.document_quality(docs).collect()
+    assert all(r.n_removed_words == 200 and not r.kept for r in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, host string, text string")
     assert line_quality.document_quality(docs).count() == 0
