@@ -2,7 +2,7 @@
 
 A line that differs from another by at most ``t`` edits must share one of ``t + 1``
 segments with it, shifted by no more than ``t`` characters. So every distinct line is
-cut into ``t + 1`` segments, which are indexed together with the line's length, and
+cut into ``t + 1`` segments (short lines have a smaller ``t``), which are indexed together with the line's length, and
 every line probes the index with only those of its substrings that can match. Pairs
 that meet are verified by a banded bit-parallel edit distance. All steps are DataFrame
 expressions.
@@ -17,8 +17,9 @@ from spanforge.llm.components import connected_components
 from spanforge.operators.lookup import small_side
 from spanforge.session import cut_lineage, work_dir
 
-#: Shorter lines only match exact copies: an edit may change their meaning.
-MIN_LENGTH = 32
+#: A pair may differ by one edit for so many characters of its shorter line, up to the
+#: limit asked for. Nearly all words of a few letters are within two edits of one another.
+CHARACTERS_PER_EDIT = 8
 #: Up to so many line ids (8 bytes each) are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -72,6 +73,17 @@ def _probe_keys(edits: int) -> Column:
     return _keys(places, edits)
 
 
+def _by_limit(keys, edits: int, longer: int) -> Column:
+    """``keys(limit)`` for every limit that the length of a line, or of one up to ``longer * limit`` shorter, gives."""
+    parts = []
+    for limit in range(1, edits + 1):
+        fits = F.col("size") >= CHARACTERS_PER_EDIT * limit
+        if limit < edits:
+            fits &= F.col("size") < CHARACTERS_PER_EDIT * (limit + 1) + longer * limit
+        parts.append(F.when(fits, keys(limit)).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*parts)
+
+
 def _named(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -133,31 +145,37 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def similar_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``lines(line_id, text)`` within ``edits`` edits.
 
+    Short lines have a lower limit, see ``CHARACTERS_PER_EDIT``.
+
     The distinct lines are written once. Only hashes go through the join that finds
     candidates; texts are fetched for the lines that have one.
     """
     spark = lines.sparkSession
     folder = work_dir(spark, "distinct-lines")
-    lines.where(F.length("text") >= MIN_LENGTH).select("line_id", "text").distinct().write.parquet(folder)
+    lines.where(F.length("text") >= CHARACTERS_PER_EDIT).select("line_id", "text").distinct().write.parquet(folder)
     long = spark.read.parquet(folder)
     sized = long.withColumn("size", F.length("text"))
-    index = sized.select(F.col("line_id").alias("a"), F.explode(_index_keys(edits)).alias("key"))
-    probes = sized.select(F.col("line_id").alias("b"), F.explode(_probe_keys(edits)).alias("key"))
+    index = sized.select(F.col("line_id").alias("a"), F.explode(_by_limit(_index_keys, edits, 0)).alias("key"))
+    probes = sized.select(F.col("line_id").alias("b"), F.explode(_by_limit(_probe_keys, edits, 1)).alias("key"))
     met = cut_lineage(
         index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     wanted = small_side(met.select("a").union(met.select("b")).distinct().toDF("line_id"), MAX_BROADCAST_IDS)
     texts = cut_lineage(long.join(wanted, "line_id", "left_semi"))
     pairs = met.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return pairs.where(within_edits(F.col("a_text"), F.col("b_text"), edits)).select("a", "b")
+    near = within_edits(F.col("a_text"), F.col("b_text"), edits)
+    for limit in range(edits - 1, 0, -1):
+        short = F.least(F.length("a_text"), F.length("b_text")) < CHARACTERS_PER_EDIT * (limit + 1)
+        near = F.when(short, within_edits(F.col("a_text"), F.col("b_text"), limit)).otherwise(near)
+    return pairs.where(near).select("a", "b")
 
 
 def similar_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """Every line of ``docs(doc_id, text)`` with the class of lines that it belongs to.
 
     Lines are trimmed; blank ones are left out, so null and empty texts have none. Lines
-    of ``MIN_LENGTH`` characters or more link when at most ``edits`` insertions, deletions
-    or substitutions part them; shorter ones form classes of exact copies.
+    link when at most ``edits`` insertions, deletions or substitutions part them, and no
+    more than one for each ``CHARACTERS_PER_EDIT`` characters of the shorter line.
 
     Returns ``doc_id``, ``line`` (from 0), ``line_id`` (equal for equal lines), ``class_id``
     (least ``line_id`` that links reach) and ``n_links`` (different lines linked directly).

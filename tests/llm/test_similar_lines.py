@@ -29,15 +29,16 @@ def test_distance_equals_builtin(spark):
 def test_equals_all_pairs(spark):
     rng = random.Random(7)
     lines = ["", "  ", "short line", "short lime"]
-    for _ in range(25):
-        base = "".join(rng.choices("abcde ", k=rng.choice([30, 33, 60, 150]))).strip() or "x"
+    for _ in range(50):
+        base = "".join(rng.choices("abcde ", k=rng.choice([7, 8, 15, 16, 24, 30, 33, 60, 150]))).strip() or "x"
         lines += [base] + [edited(rng, base, rng.choice([0, 1, 2, 3, 4])) for _ in range(5)]
     docs = [(i, "\n".join(lines[i * 7 : i * 7 + 7]), 0) for i in range(len(lines) // 7 + 1)] + [(99, None, 0)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, line int")
     distinct = similar_lines._lines(docs).select("line_id", "text").distinct().persist()
     a, b = distinct.toDF("a", "x"), distinct.toDF("b", "y")
     for edits in (1, 2):
-        near = (F.length("x") >= 32) & (F.length("y") >= 32) & (F.levenshtein("x", "y") <= edits) & (F.col("a") < F.col("b"))
+        limit = F.least(F.lit(edits), F.floor(F.least(F.length("x"), F.length("y")) / 8))
+        near = (F.levenshtein("x", "y") <= limit) & (F.col("a") < F.col("b"))
         expected = {frozenset(r) for r in a.crossJoin(b).where(near).select("a", "b").collect()}
         assert {frozenset(r) for r in similar_lines.similar_pairs(distinct, edits).collect()} == expected and expected
     got = similar_lines.similar_lines(docs).collect()
