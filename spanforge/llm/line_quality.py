@@ -5,6 +5,9 @@ after normalisation (A-Z in lower case, white space collapsed), and the distinct
 documents that hold a line are counted per host. Lines above the limits are removed;
 a document that loses nearly all its words is rejected.
 
+Long passages also repeat from host to host, as quotations or syndicated texts. Those
+stay in one document and are removed from all others.
+
 Copies of one document are not evidence of boilerplate: they share all their lines.
 So documents count as distinct by a hash of all their words, and a line is only removed
 if most of the documents that hold it are distinct in that sense. Pages that hold little
@@ -20,19 +23,25 @@ from pyspark.sql import functions as F
 
 from spanforge.llm import tokens
 from spanforge.operators.lookup import small_side
-from spanforge.session import work_dir
+from spanforge.session import cut_lineage, work_dir
 
 #: A line is boilerplate in at least so many distinct documents of a host,
 MIN_DOCUMENTS = 10
-#: in at least this share of the host's documents,
-MIN_SHARE = 0.005
 #: and if at least this share of the documents that hold it is distinct.
 MIN_DISTINCT = 0.5
+#: A line of so many words is a passage, which is counted over all hosts
+PASSAGE_WORDS = 50
+#: and repeats if it is in at least so many distinct documents.
+PASSAGE_DOCUMENTS = 3
 #: A document with a smaller share of its words left is depleted.
 MIN_WORDS_LEFT = 0.2
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+#: Rows without an id count as one document.
+_DOC = "coalesce(doc_id, -1 - 9223372036854775807)"
+_FAILED = "(n_words < 50 OR 100 * n_repeat_words > 50 * n_words)"
+
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "print")
 
 
@@ -111,17 +120,32 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), "text").mapInArrow(measure, schema)
 
 
+def _repeated_by(held: DataFrame, keys: list[str], documents: int) -> DataFrame:
+    """``keys`` of the lines in ``held`` that enough distinct documents share, and the least ``doc`` with each."""
+    return (
+        held.groupBy(*keys, "print").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+        .groupBy(*keys).agg(F.count("*").alias("distinct_docs"), F.sum("n").alias("docs"), F.min("doc").alias("keeper"))
+        .where((F.col("distinct_docs") >= documents) & (F.col("distinct_docs") >= MIN_DISTINCT * F.col("docs")))
+        .select(*keys, "keeper")
+    )
+
+
 def repeated_lines(measured: DataFrame) -> DataFrame:
     """Lines above the limits: ``host`` and ``line`` (hash of the normalised line)."""
-    hosts = measured.groupBy("host").agg(F.count("*").alias("host_docs"))
-    held = measured.select("host", "print", F.explode(F.array_distinct("lines")).alias("line"))
-    counted = (
-        held.groupBy("host", "line", "print").count()
-        .groupBy("host", "line").agg(F.count("*").alias("distinct_docs"), F.sum("count").alias("docs"))
-        .where((F.col("distinct_docs") >= MIN_DOCUMENTS) & (F.col("distinct_docs") >= MIN_DISTINCT * F.col("docs")))
+    held = measured.select("host", "print", F.expr(_DOC).alias("doc"), F.explode(F.array_distinct("lines")).alias("line"))
+    return _repeated_by(held, ["host", "line"], MIN_DOCUMENTS).select("host", "line")
+
+
+def repeated_passages(measured: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Passages that documents of any host share: ``line`` and ``keeper``, the document in which it stays.
+
+    Documents that fail the quality rules keep none, nor do hosts that repeat the line (``repeated``).
+    """
+    long = F.filter(F.arrays_zip("lines", "line_words"), lambda x: x["line_words"] >= PASSAGE_WORDS)
+    held = measured.where(f"NOT {_FAILED}").select(
+        "host", "print", F.expr(_DOC).alias("doc"), F.explode(F.array_distinct(long["lines"])).alias("line")
     )
-    common = F.col("distinct_docs") >= MIN_SHARE * F.col("host_docs")
-    return counted.join(small_side(hosts), "host").where(common).select("host", "line")
+    return _repeated_by(held.join(repeated, ["host", "line"], "left_anti"), ["line"], PASSAGE_DOCUMENTS)
 
 
 def document_quality(docs: DataFrame) -> DataFrame:
@@ -131,33 +155,44 @@ def document_quality(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
     (words in three-word windows that occur again); ``base_failed`` (under 50 words, or
     over half of them repeated); ``n_removed_words`` and ``removed_lines`` (hashes) of
-    lines that the host repeats; and ``kept``. Null and empty texts have no words and
-    fail. A null host counts as one host. Rows with equal ids are judged one by one.
+    lines that the host repeats, or of passages that stay in another document; and
+    ``kept``. Null and empty texts have no words and fail. A null host counts as one
+    host. Rows with equal ids are judged one by one.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "line-quality")
     docs = docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), "text")
     text_measures(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     measured = spark.read.parquet(folder)
-    lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
+    lines = measured.select("row", "host", F.expr(_DOC).alias("doc"), F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
+    lines = lines.select("row", "host", "doc", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words"))
+    repeated = small_side(cut_lineage(repeated_lines(measured)))
+    shared = small_side(cut_lineage(repeated_passages(measured, repeated)))
+    passages = (
+        lines.where(F.col("words") >= PASSAGE_WORDS).join(shared, "line")
+        .join(repeated, ["host", "line"], "left_anti")
+        .select("row", "line", "words", (F.col("doc") == F.col("keeper")).alias("stays"))
+    )
     removed = (
-        lines.select("row", "host", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words"))
-        .join(repeated_lines(measured), ["host", "line"])
-        .groupBy("row").agg(F.sum("words").alias("gone"), F.collect_set("line").alias("removed_lines"))
+        lines.join(repeated, ["host", "line"]).select("row", "line", "words", F.lit(False).alias("stays")).union(passages)
+        .groupBy("row").agg(
+            F.sum(F.when(~F.col("stays"), F.col("words"))).alias("gone"),
+            F.collect_set(F.when(~F.col("stays"), F.col("line"))).alias("removed_lines"),
+            F.bool_or("stays").alias("keeps_passage"),
+        )
     )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     return (
         measured.join(removed, "row", "left")
         .withColumn("n_removed_words", F.coalesce("gone", F.lit(0).cast("long")))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (left >= MIN_WORDS_LEFT * F.col("n_words")))
+        .withColumn("base_failed", F.expr(_FAILED))
+        .withColumn("kept", ~F.col("base_failed") & ((left >= MIN_WORDS_LEFT * F.col("n_words")) | F.coalesce("keeps_passage", F.lit(False))))
         .select("doc_id", *_MEASURES[:-1], "base_failed", "kept", "n_removed_words", "removed_lines")
     )
 
 
 def clean_documents(docs: DataFrame, host: str) -> DataFrame:
-    """The documents that :func:`document_quality` keeps, without their repeated lines.
+    """The documents that :func:`document_quality` keeps, without the lines that it removes.
 
     ``host`` names the column that holds the host. All columns come back unchanged but
     for ``text``, which only changes where lines are removed. Rows that share a

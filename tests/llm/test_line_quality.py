@@ -66,6 +66,25 @@ def test_stub_pages_are_distinct_by_their_few_own_words(spark):
     assert all(r.n_removed_words == 200 and not r.kept for r in got)
 
 
+def test_large_hosts_and_passages_of_many_hosts(spark):
+    rng = random.Random(9)
+
+    def prose(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    notice, passage = prose(12), prose(70)
+    rows = [(i, "large", f"{notice}\n{prose(60)}" if i < 12 else prose(60)) for i in range(3000)]
+    rows += [(5000 + i, f"h{i}", f"{passage}\n{prose(60 if i else 5)}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    got = {r.doc_id: r for r in line_quality.document_quality(docs).collect()}
+    assert {d: r.n_removed_words for d, r in got.items() if r.n_removed_words} == (
+        dict.fromkeys(range(12), 12) | dict.fromkeys(range(5001, 5005), 70)
+    )
+    assert all(r.kept for r in got.values())
+    texts = [r.text for r in line_quality.clean_documents(docs, "host").collect()]
+    assert sum(passage in t for t in texts) == 1 and not any(notice in t for t in texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, host string, text string")
     assert line_quality.document_quality(docs).count() == 0
