@@ -29,7 +29,9 @@ ANCHOR_BLOCK = 16_384
 #: Segments of each level of summaries.
 LEVELS = (1, 4, 16)
 #: Rows compared with all anchors of a slice at a time, and anchors of a slice.
-ROW_SLICE, ANCHOR_SLICE = 2048, 1024
+ROW_SLICE, ANCHOR_SLICE = 512, 1024
+#: Pairs whose finer summaries and vectors are fetched at a time.
+PAIRS_AT_ONCE = 1 << 14
 
 
 def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
@@ -107,6 +109,12 @@ class _Rows:
         self.levels = np.split(_dense(column("summary"), 2 * sum(LEVELS)), np.cumsum(LEVELS[:-1]) * 2, axis=1)
 
 
+def _within(middle, spread, low, high) -> np.ndarray:
+    """Whether ``middle`` plus or minus ``spread`` can lie between ``low`` and ``high``."""
+    spread = spread + 1 + 1e-9 * (np.abs(middle) + spread)  # far above what rounding can lose
+    return (middle + spread >= low) & (middle - spread <= high)
+
+
 def scored_pairs(
     rows: _Rows, anchors: _Rows, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,26 +122,22 @@ def scored_pairs(
 
     ``wanted`` is a matrix of rows by anchors; ``low`` and ``high`` hold one bound per anchor.
     """
-    row = anchor = None
-    for segments, of_rows, of_anchors in zip(LEVELS, rows.levels, anchors.levels):
-        if row is None:
-            middle = of_rows[:, :segments] @ of_anchors[:, :segments].T
-            spread = of_rows[:, segments:] @ of_anchors[:, segments:].T
-            least, most = low[None, :], high[None, :]
-        else:
-            a, b = of_rows[row], of_anchors[anchor]
-            middle = np.einsum("ij,ij->i", a[:, :segments], b[:, :segments])
-            spread = np.einsum("ij,ij->i", a[:, segments:], b[:, segments:])
-            least, most = low[anchor], high[anchor]
-        slack = 1 + 1e-9 * (np.abs(middle) + spread)  # far above what rounding can lose
-        open_ = (middle + spread + slack >= least) & (middle - spread - slack <= most)
-        if row is None:
-            row, anchor = np.nonzero(open_ & wanted)
-        else:
+    n, x, y = LEVELS[0], rows.levels[0], anchors.levels[0]
+    open_ = wanted & _within(x[:, :n] @ y[:, :n].T, x[:, n:] @ y[:, n:].T, low, high)
+    all_rows, all_anchors = np.nonzero(open_)
+    found = []
+    for start in range(0, max(len(all_rows), 1), PAIRS_AT_ONCE):
+        row, anchor = (x[start : start + PAIRS_AT_ONCE] for x in (all_rows, all_anchors))
+        for n, of_rows, of_anchors in zip(LEVELS[1:], rows.levels[1:], anchors.levels[1:]):
+            x, y = of_rows[row], of_anchors[anchor]
+            middle = np.einsum("ij,ij->i", x[:, :n], y[:, :n])
+            spread = np.einsum("ij,ij->i", x[:, n:], y[:, n:])
+            open_ = _within(middle, spread, low[anchor], high[anchor])
             row, anchor = row[open_], anchor[open_]
-    score = np.einsum("ij,ij->i", rows.vectors[row], anchors.vectors[anchor])
-    fits = (score >= low[anchor]) & (score <= high[anchor])
-    return row[fits], anchor[fits], score[fits]
+        score = np.einsum("ij,ij->i", rows.vectors[row], anchors.vectors[anchor])
+        fits = (score >= low[anchor]) & (score <= high[anchor])
+        found.append((row[fits], anchor[fits], score[fits]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 class _Best:
