@@ -6,7 +6,7 @@ import os
 import pytest
 
 import support as S
-from spanforge.plans import appspans, errors, increments, querylog, requests, sessions, spanlog, spans, structure, traces, workload
+from spanforge.plans import appspans, errors, increments, queryindex, querylog, requests, sessions, spanlog, spans, structure, traces, workload
 from spanforge.streaming import jobs as streams
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (traces.run_span_volume_series, traces.SPAN_VOLUME_SERIES_SQL),
     (traces.run_failed_query_traces, traces.FAILED_QUERY_TRACES_SQL),
     (traces.run_query_fanout, traces.QUERY_FANOUT_SQL),
+    (queryindex.run_index_query_traces, queryindex.INDEX_QUERY_TRACES_SQL),
     (spans.run_read_span_log, spans.READ_SPAN_LOG_SQL),
     (spans.run_union_node_logs, spans.UNION_NODE_LOGS_SQL),
     (spans.run_normalize_spans, spans.NORMALIZE_SPANS_SQL),
