@@ -83,8 +83,8 @@ def asof_query_match(raw: DataFrame, query_log: DataFrame, as_of=C.DEFAULT_AS_OF
     )
 
 
-def attributed_resources():
-    """Resource attributes of a matched span row (span-log columns plus ``match``):
+def attributed_resources(attributes: str = "attribute", host: str = "hostname"):
+    """Resource attributes of a matched span row (its ``attributes``, ``host`` and ``match``):
     its attributes with the host as ``server.address`` and, when the matched
     row names another query as the initial one, ``clickhouse.initial_query_id``.
 
@@ -92,18 +92,18 @@ def attributed_resources():
     wherever the optimizer copies it.
     """
     initial = F.col("match.initial_query_id")
-    own_id = F.col("attribute")[C.QUERY_ID_KEY]
+    own_id = F.col(attributes)[C.QUERY_ID_KEY]
     started_by_other = F.coalesce(
         (initial != "") & (own_id.isNull() | (initial != own_id)), F.lit(False)
     )
     kept = F.map_filter(
-        or_empty("attribute"),
+        or_empty(attributes),
         lambda k, v: (k != F.lit(C.SERVER_ADDRESS_KEY))
         & ((k != F.lit(C.INITIAL_QUERY_ID_KEY)) | ~started_by_other),
     )
     return F.map_concat(
         kept,
-        F.create_map(F.lit(C.SERVER_ADDRESS_KEY), F.col("hostname")),
+        F.create_map(F.lit(C.SERVER_ADDRESS_KEY), F.col(host)),
         F.when(started_by_other, F.create_map(F.lit(C.INITIAL_QUERY_ID_KEY), initial)).otherwise(
             empty_map()
         ),
@@ -148,8 +148,8 @@ def attribute_spans(
     return trace_table_rows(matched, small_side(node_positions(nodes)))
 
 
-def root_queries(trace: DataFrame) -> DataFrame:
-    """The root-query index: ``query`` spans that no other query started.
+def root_queries(trace: DataFrame, *extra: str) -> DataFrame:
+    """The root-query index: ``query`` spans that no other query started, with ``extra`` columns.
 
     One row per such trace-table row, no aggregation: a sub-query whose finish
     row is missing, too old or in an earlier whole second than its start finds
@@ -165,6 +165,7 @@ def root_queries(trace: DataFrame) -> DataFrame:
         F.coalesce(F.col("SpanAttributes")[C.STATEMENT_KEY], F.lit("")).alias("query"),
         F.col("Timestamp").alias("Start"),
         F.col("FinishTimestamp").alias("End"),
+        *extra,
     )
 
 

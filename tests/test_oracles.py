@@ -81,6 +81,7 @@ CASES = [
     (streams.run_latest_state_stream, sessions.LATEST_STATE_STREAM_SQL),
     (streams.run_attribute_spans_stream, traces.BUILD_TRACE_TABLE_SQL),
     (increments.run_merge_trace_table_increment, traces.BUILD_TRACE_TABLE_SQL),
+    (increments.run_load_trace_store, increments.LOAD_TRACE_STORE_SQL),
 ]
 
 SCALES = [s for s in ("odd",) if os.path.isdir(S.data_dir(s))]

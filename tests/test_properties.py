@@ -143,7 +143,7 @@ def test_merge_increments_any_split_and_idempotent(spark, scratch):
     t = Tables(spark, S.data_dir("sf0.001"))
     raw, qlog = t.span_log(), t.query_log()
     batch = S.spark_rows(traces.attribute_spans(raw, qlog, t.nodes()))
-    store = increments.TraceTableStore(spark, f"{scratch}/store", t.nodes(), buckets=8)
+    store = increments.TraceTableStore(spark, f"{scratch}/store", t.nodes())
     # query-log rows arrive before the spans they attribute, and after them
     s1, s2 = raw.randomSplit([0.5, 0.5], seed=5)
     q1, q2 = qlog.randomSplit([0.5, 0.5], seed=6)

@@ -52,7 +52,7 @@ def test_small_cycle_beside_a_large_trace(spark):
 
 def test_new_checkpoint_on_an_old_store_loses_nothing(spark, scratch):
     t = Tables(spark, data_dir("sf0.001"))
-    store = TraceTableStore(spark, f"{scratch}/store", t.nodes(), buckets=4)
+    store = TraceTableStore(spark, f"{scratch}/store", t.nodes())
     half = F.xxhash64("trace_id", "span_id") % 2 == 0
     for k, part in enumerate((half, ~half)):
         t.span_log().filter(part).write.parquet(f"{scratch}/in{k}/span_log")

@@ -56,7 +56,7 @@ def test_attribute_stream_revises_spans(spark, scratch):
     os.makedirs(f"{scratch}/queries/in")
     _land(raw, f"{scratch}/spans", 2)
     _land(qlog, f"{scratch}/queries", 2)
-    store = jobs.TraceTableStore(spark, f"{scratch}/store", t.nodes(), buckets=8)
+    store = jobs.TraceTableStore(spark, f"{scratch}/store", t.nodes())
     stream = jobs.trace_log_stream(
         jobs.file_stream(spark, f"{scratch}/spans/in", schemas.SPAN_LOG, max_files=1),
         jobs.file_stream(spark, f"{scratch}/queries/in", schemas.QUERY_LOG, max_files=1),
