@@ -10,25 +10,28 @@ outside client is one). Every join here is keyed by ``(trace_id, span_id)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanforge.functions.ids import hex_span_id
+from spanforge.operators.ordered import earlier_maximum
 from spanforge.operators.tree import resolve_forest, subtree_sums
 from spanforge.session import ensure_utc
 from spanforge.sources.tables import Tables
 
 
-def span_nodes(raw: DataFrame) -> DataFrame:
+def span_nodes(raw: DataFrame, **more: Column) -> DataFrame:
     """Distinct spans with their parent, bounds and whether the parent exists.
 
     ``tree_parent`` is the parent when it is a span of the same trace, else null.
+    ``more`` names further aggregates over the rows of a span.
     """
     spans = raw.groupBy("trace_id", "span_id").agg(
         F.min("parent_span_id").alias("parent_span_id"),
         F.min("start_time_us").alias("start_us"),
         F.max("finish_time_us").alias("finish_us"),
         F.max(F.col("finish_time_us") < F.col("start_time_us")).alias("has_negative"),
+        *(value.alias(name) for name, value in more.items()),
     )
     ids = spans.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("__p"))
     with_p = spans.join(ids, ["trace_id", "parent_span_id"], "left")
@@ -42,6 +45,7 @@ def span_nodes(raw: DataFrame) -> DataFrame:
         "has_negative",
         F.when((F.col("parent_span_id") != 0) & exists, F.col("parent_span_id")).alias("tree_parent"),
         ((F.col("parent_span_id") != 0) & ~exists).alias("is_orphan"),
+        *more,
     )
 
 
@@ -128,22 +132,12 @@ def critical_path(raw: DataFrame) -> DataFrame:
     )
 
 
-# Children per window partition above which a parent's interval is split into chunks.
-SELF_TIME_CHILDREN_PER_CHUNK = 100_000
-SELF_TIME_MAX_CHUNKS = 4096
-
-
-def self_time(raw: DataFrame, children_per_chunk: int = SELF_TIME_CHILDREN_PER_CHUNK) -> DataFrame:
+def self_time(raw: DataFrame) -> DataFrame:
     """Each span's length minus the union of its children's intervals clipped to it.
 
-    Intervals are half-open ``[start, finish)``. The union is a running maximum
-    of interval ends over children sorted by start, in a window per parent.
-    A parent with very many children would make that window one task, so its
-    interval is cut into ``K`` equal chunks (``K`` grows with its child count,
-    1 for ordinary parents), every child is cut at the chunk edges, and the
-    union is taken per (parent, chunk). Chunks are disjoint, so the per-chunk
-    unions add up to the exact union, and a child clipped to its parent yields
-    at most ``K + 1`` pieces.
+    Intervals are half-open ``[start, finish)``. In order of their starts, a child adds
+    what lies behind the latest end so far. Children that start together count as the
+    longest of them.
     """
     nodes = span_nodes(raw)
     parents = nodes.select(
@@ -153,65 +147,21 @@ def self_time(raw: DataFrame, children_per_chunk: int = SELF_TIME_CHILDREN_PER_C
     kids = nodes.join(parents, ["trace_id", "parent_span_id"]).select(
         "trace_id",
         "parent_span_id",
-        "ps",
-        "pf",
         F.greatest("start_us", "ps").alias("cs"),
         F.least("finish_us", "pf").alias("ce"),
     )
     counts = kids.groupBy("trace_id", "parent_span_id").agg(F.count(F.lit(1)).alias("children"))
-    chunks = counts.select(
-        "trace_id",
-        "parent_span_id",
-        "children",
-        F.least(
-            F.greatest(F.ceil(F.col("children") / F.lit(children_per_chunk)), F.lit(1)),
-            F.lit(SELF_TIME_MAX_CHUNKS),
-        ).cast("long").alias("k"),
-    )
-    width = F.greatest(F.ceil((F.col("pf") - F.col("ps")) / F.col("k")), F.lit(1)).cast("long")
-    pieces = (
-        kids.filter(F.col("ce") > F.col("cs"))
-        .join(chunks.select("trace_id", "parent_span_id", "k"), ["trace_id", "parent_span_id"])
-        .withColumn("w", width)
-        .withColumn(
-            "c",
-            F.explode(
-                F.sequence(F.expr("(cs - ps) div w"), F.expr("(ce - 1 - ps) div w"))
-            ),
-        )
-        .select(
-            "trace_id",
-            "parent_span_id",
-            "c",
-            F.greatest("cs", F.col("ps") + F.col("c") * F.col("w")).alias("a"),
-            F.least("ce", F.col("ps") + (F.col("c") + 1) * F.col("w")).alias("b"),
-        )
-    )
-    w = Window.partitionBy("trace_id", "parent_span_id", "c").orderBy("a", "b")
-    covered = (
-        pieces.withColumn("prev_end", F.max("b").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(
-            "trace_id",
-            "parent_span_id",
-            F.greatest(
-                F.col("b") - F.greatest(F.col("a"), F.coalesce(F.col("prev_end"), F.col("a"))),
-                F.lit(0),
-            ).alias("add"),
-        )
-        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
-        .agg(F.sum("add").alias("covered"))
-    )
+    keys = ["trace_id", "parent_span_id"]
+    starts = kids.where("ce > cs").groupBy(*keys, "cs").agg(F.max("ce").alias("ce"))
+    added = F.greatest(F.col("ce") - F.greatest("cs", "end"), F.lit(0))
+    covered = earlier_maximum(starts, keys, "cs", "ce", "end").groupBy(*keys).agg(F.sum(added).alias("covered"))
     length = F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0))
-    per_parent = chunks.select("trace_id", F.col("parent_span_id").alias("span_id"), "children")
-    return (
-        nodes.join(per_parent, ["trace_id", "span_id"], "left")
-        .join(covered, ["trace_id", "span_id"], "left")
-        .select(
-            "trace_id",
-            "span_id",
-            F.greatest(length - F.coalesce(F.col("covered"), F.lit(0)), F.lit(0)).cast("long").alias("self_us"),
-            F.coalesce(F.col("children"), F.lit(0)).cast("long").alias("children"),
-        )
+    per_parent = counts.join(covered, keys, "left").withColumnRenamed("parent_span_id", "span_id")
+    return nodes.join(per_parent, ["trace_id", "span_id"], "left").select(
+        "trace_id",
+        "span_id",
+        F.greatest(length - F.coalesce(F.col("covered"), F.lit(0)), F.lit(0)).cast("long").alias("self_us"),
+        F.coalesce(F.col("children"), F.lit(0)).cast("long").alias("children"),
     )
 
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 import support as S
-from spanforge.plans import appspans, errors, increments, queryindex, querylog, requests, sessions, spanlog, spans, structure, traces, workload
+from spanforge.plans import appspans, errors, increments, queryindex, querylog, requests, sessions, spanlog, spans, structure, traces, traceview, workload
 from spanforge.streaming import jobs as streams
 
 CASES = [
@@ -71,6 +71,9 @@ CASES = [
     (structure.run_span_self_time, structure.SPAN_SELF_TIME_SQL),
     (structure.run_broken_traces, structure.BROKEN_TRACES_SQL),
     (structure.run_host_call_edges, structure.HOST_CALL_EDGES_SQL),
+    (traceview.run_trace_flame_graph, traceview.TRACE_FLAME_GRAPH_SQL),
+    (traceview.run_adjust_clock_skew, traceview.ADJUST_CLOCK_SKEW_SQL),
+    (traceview.run_span_critical_path_share, traceview.SPAN_CRITICAL_PATH_SHARE_SQL),
     (errors.run_error_origins, errors.ERROR_ORIGINS_SQL),
     (workload.run_query_time_by_table, workload.QUERY_TIME_BY_TABLE_SQL),
     (workload.run_workload_by_statement, workload.WORKLOAD_BY_STATEMENT_SQL),

@@ -240,9 +240,15 @@ def test_self_time_is_exact_when_parents_are_split(spark):
     from spanforge.plans import structure
 
     raw = Tables(spark, S.data_dir("odd")).span_log()
-    whole = S.spark_rows(structure.self_time(raw))
-    split = S.spark_rows(structure.self_time(raw, children_per_chunk=1))
-    assert whole == split
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for ranges in (1, 97):  # one range holds all parents; many ranges cut through them
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            results.append(S.spark_rows(structure.self_time(raw)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert results[0] == results[1]
 
 
 def test_self_time_on_overlapping_children(spark):
