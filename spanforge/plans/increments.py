@@ -45,6 +45,7 @@ from spanforge.plans.traces import (
     trace_table_rows,
 )
 from spanforge.session import ensure_utc, work_dir
+from spanforge.sources.files import SharedFiles
 from spanforge.sources.tables import Tables, month_of
 
 #: A finish date with more parts than this is gathered in one when a load adds to it.
@@ -71,41 +72,6 @@ _SCHEMAS = {
 }
 
 
-class _Files:
-    """The few file operations that a manifest needs, in whatever store Spark writes to."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self.root = self._path(root)
-        self._fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _path(self, *parts):
-        return self._jvm.org.apache.hadoop.fs.Path(*parts)
-
-    def names(self, pattern: str) -> list[str]:
-        """Paths below the root that match ``pattern``, relative to the pattern's first folder."""
-        depth = pattern.count("/")
-        found = self._fs.globStatus(self._path(self.root, pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
-
-    def read(self, name: str) -> str:
-        stream = self._fs.open(self._path(self.root, name))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Write a file that appears whole or not at all, and never replaces another."""
-        draft = self._path(self.root, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft)
-        stream.write(bytearray(text.encode()))
-        stream.close()
-        final = self._path(self.root, name)
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise RuntimeError(f"another load was stored first: {name}")
-
-
 class TraceTableStore:
     """A trace table under ``root`` that accepts loads of raw rows.
 
@@ -122,7 +88,7 @@ class TraceTableStore:
         self.positions = small_side(node_positions(nodes))
         self.as_of = as_of
         self.clean = clean
-        self._files = _Files(spark, self.root)
+        self._files = SharedFiles(spark, self.root)
 
     # --- manifest ---
 

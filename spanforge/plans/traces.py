@@ -331,7 +331,7 @@ def trace_detail(
     already holds only the query's traces (see :func:`query_spans_table`).
     """
     spans = trace if prefiltered else spans_for_query(trace, query_id)
-    top = spans.orderBy("Timestamp", "SpanId", "ParentSpanId").limit(limit)
+    top = spans.orderBy("Timestamp", "SpanId", "ParentSpanId", "TraceId").limit(limit)
     return top.select(
         F.col("TraceId").alias("traceID"),
         F.col("SpanId").alias("spanID"),
@@ -580,6 +580,12 @@ def run_spans_in_query_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_window_spans(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID)
 
 
+def run_trace_detail_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace-viewer panel within the time and the last day of the query's root entries."""
+    spans = query_window_spans(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID, same_day=True)
+    return trace_detail(spans, C.DEFAULT_QUERY_ID, prefiltered=True)
+
+
 def run_lookup_root_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_query(query_roots(*_logs(spark, data_dir), C.DEFAULT_QUERY_ID), C.DEFAULT_QUERY_ID)
 
@@ -736,6 +742,25 @@ SELECT t.* FROM trace_table t, bounds b
 WHERE t.TraceId IN (SELECT TraceId FROM query_traces) AND t.Timestamp BETWEEN b.lo AND b.hi
 """
 
+TRACE_DETAIL_BOUNDED_SQL = f"""
+WITH {TRACE_TABLE_SQL_BODY},
+bounds AS (
+  SELECT min(Start) AS lo, max("End") + INTERVAL 1 SECOND AS hi
+  FROM roots WHERE query_id = 'dashboard-refresh'
+)
+SELECT TraceId AS traceID, SpanId AS spanID, ParentSpanId AS parentSpanID,
+       ServiceName AS serviceName, SpanName AS operationName, Timestamp AS startTime,
+       Duration AS duration,
+       list_transform(list_sort(map_entries(SpanAttributes)),
+                      lambda e: MAP {{'key': e.key, 'value': e.value}}) AS tags,
+       ResourceAttributes AS serviceTags
+FROM trace_table t, bounds b
+WHERE TraceId IN (SELECT TraceId FROM query_traces) AND t.Timestamp BETWEEN b.lo AND b.hi
+  AND FinishDate = CAST(b.hi AS DATE)
+ORDER BY Timestamp, SpanId, ParentSpanId, TraceId
+LIMIT 1000
+"""
+
 LOOKUP_ROOT_QUERY_SQL = f"""
 WITH {TRACE_TABLE_SQL_BODY}
 SELECT query_id, query, Start, "End" FROM roots WHERE query_id = 'dashboard-refresh' ORDER BY query

@@ -9,7 +9,10 @@ point without losing or repeating rows:
 * Running aggregates keep their state in the checkpoint's state store and emit
   updated rows (``update`` mode) through ``foreachBatch`` into an upsert log
   partitioned by batch id. A replayed batch overwrites its own partition, and
-  readers take the newest row per key, so nothing is double counted.
+  readers take the newest row per key, so nothing is double counted. Every few
+  batches a snapshot sums up the log so far; readers start from the newest complete
+  one, so they read one row per key and the last few batches. What a snapshot
+  replaces stays in place for readers that are still at it.
 * No watermark drops late rows: a late span still counts toward its own bucket.
   State is one row per key (a five-second bucket, a service-minute, a user),
   which grows with time, not with row volume.
@@ -32,6 +35,7 @@ from spanforge.functions.times import floor_div, trunc_ms_micros
 from spanforge.plans.appspans import with_span_bounds
 from spanforge.plans.increments import TraceTableStore
 from spanforge.session import ensure_utc, work_dir
+from spanforge.sources.files import SharedFiles
 from spanforge.sources.tables import Tables, month_of, table_path
 
 
@@ -126,40 +130,70 @@ def start_app_span_stream_load(
 # --- running aggregates -------------------------------------------------------
 
 
-def _upsert_log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+#: Batches after which an upsert log is summed up in a new snapshot.
+SNAPSHOT_EVERY = 20
+
 
-    return write
+def _log_parts(spark: SparkSession, path: str) -> tuple[int, list[str], list[str]]:
+    """Last batch of the newest snapshot (-1: none), the folders to read, and those of later batches."""
+    files = SharedFiles(spark, path)
+    # The marker is written last, so a snapshot without it is still under way.
+    complete = [int(name.split("/")[0][5:]) for name in files.names("snapshots/*/_SUCCESS")]
+    upto = max(complete, default=-1)
+    batches = [name for name in files.names("batches/batch_id=*") if int(name[9:]) > upto]
+    later = [f"{path}/batches/{name}" for name in batches]
+    return upto, ([f"{path}/snapshots/upto={upto}"] if complete else []) + later, later
+
+
+def _newest(spark: SparkSession, folders: list[str], keys: list[str]) -> DataFrame:
+    """The newest row per key of some folders of an upsert log, with its batch id."""
+    log = spark.read.parquet(*folders)
+    values = [c for c in log.columns if c not in keys and c != "emitted"]
+    latest = log.groupBy(*keys).agg(F.max(F.struct("emitted", *values)).alias("__v"))
+    return latest.select(*keys, *(F.col(f"__v.{c}").alias(c) for c in ["emitted", *values]))
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest emitted row per key of an upsert log."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("__v")
-    )
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+    return _newest(spark, _log_parts(spark, path)[1], keys).drop("emitted")
 
 
 def _start_upserts(
-    agg: DataFrame, path: str, checkpoint: str, available_now: bool, trigger_ms: int
+    agg: DataFrame, keys: list[str], path: str, checkpoint: str, available_now: bool, trigger_ms: int
 ) -> StreamingQuery:
-    w = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_log_writer(path))
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("emitted", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{path}/batches/batch_id={batch_id}"
+        )
+        upto, folders, later = _log_parts(batch.sparkSession, path)
+        if len(later) >= SNAPSHOT_EVERY and batch_id > upto:
+            _newest(batch.sparkSession, folders, keys).write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
+
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _finish(_trigger(w, available_now, trigger_ms).start(), available_now)
 
 
+def start_span_volume_stream(
+    stream: DataFrame, path: str, checkpoint: str, trigger_ms: int = C.INGEST_TRIGGER_MS, available_now: bool = False
+) -> StreamingQuery:
+    """Keep spans per five-second bucket in ``path``; read them with ``latest_rows(spark, path, ["t"])``."""
+    return _start_upserts(span_volume_counts(stream), ["t"], path, checkpoint, available_now, trigger_ms)
+
+
+def start_error_rate_stream(
+    stream: DataFrame, path: str, checkpoint: str, trigger_ms: int = C.INGEST_TRIGGER_MS, available_now: bool = False
+) -> StreamingQuery:
+    """Keep spans and errors per service and minute in ``path``, see :func:`latest_rows`."""
+    return _start_upserts(error_counts(stream), ["service", "window_start"], path, checkpoint, available_now, trigger_ms)
+
+
+def start_latest_state_stream(
+    stream: DataFrame, path: str, checkpoint: str, trigger_ms: int = C.INGEST_TRIGGER_MS, available_now: bool = False
+) -> StreamingQuery:
+    """Keep each user's latest session and click total in ``path``, see :func:`latest_state_matches`."""
+    return _start_upserts(latest_state_counts(stream), ["user_id"], path, checkpoint, available_now, trigger_ms)
+
+
 def span_volume_counts(stream: DataFrame, step_seconds: int = C.VOLUME_STEP_SECONDS) -> DataFrame:
     step_ms = step_seconds * 1000
     ms = floor_div(trunc_ms_micros("start_time_us"), 1000)
@@ -263,7 +297,7 @@ def run_span_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     base = work_dir(spark, "span_volume_stream")
     stream = table_stream(spark, data_dir, "span_log")
-    _start_upserts(span_volume_counts(stream), f"{base}/counts", f"{base}/checkpoint", True, 0)
+    start_span_volume_stream(stream, f"{base}/counts", f"{base}/checkpoint", available_now=True)
     return latest_rows(spark, f"{base}/counts", ["t"])
 
 
@@ -271,7 +305,7 @@ def run_error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     base = work_dir(spark, "error_rate_stream")
     stream = table_stream(spark, data_dir, "app_spans")
-    _start_upserts(error_counts(stream), f"{base}/counts", f"{base}/checkpoint", True, 0)
+    start_error_rate_stream(stream, f"{base}/counts", f"{base}/checkpoint", available_now=True)
     return latest_rows(spark, f"{base}/counts", ["service", "window_start"])
 
 
@@ -279,7 +313,7 @@ def run_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     base = work_dir(spark, "latest_state_stream")
     stream = table_stream(spark, data_dir, "sessions")
-    _start_upserts(latest_state_counts(stream), f"{base}/state", f"{base}/checkpoint", True, 0)
+    start_latest_state_stream(stream, f"{base}/state", f"{base}/checkpoint", available_now=True)
     return latest_state_matches(spark, f"{base}/state")
 
 

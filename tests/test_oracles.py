@@ -21,6 +21,7 @@ CASES = [
     (traces.run_trace_detail_for_query, traces.TRACE_DETAIL_FOR_QUERY_SQL),
     (traces.run_query_time_bounds, traces.QUERY_TIME_BOUNDS_SQL),
     (traces.run_spans_in_query_window, traces.SPANS_IN_QUERY_WINDOW_SQL),
+    (traces.run_trace_detail_bounded, traces.TRACE_DETAIL_BOUNDED_SQL),
     (traces.run_lookup_root_query, traces.LOOKUP_ROOT_QUERY_SQL),
     (traces.run_list_query_ids, traces.LIST_QUERY_IDS_SQL),
     (traces.run_traced_queries_in_range, traces.TRACED_QUERIES_IN_RANGE_SQL),

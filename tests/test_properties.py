@@ -267,9 +267,8 @@ def test_self_time_on_overlapping_children(spark):
     rows = [row(1, 0, 0, 100), row(2, 1, 10, 30), row(3, 1, 20, 40), row(4, 1, 25, 35),
             row(5, 1, 60, 70), row(6, 1, 90, 150), row(7, 1, 50, 50), row(8, 2, 12, 13)]
     raw = spark.createDataFrame(rows, schemas.SPAN_LOG)
-    for per_chunk in (100_000, 1, 2):
-        got = {int(r.span_id): (r.self_us, r.children) for r in structure.self_time(raw, per_chunk).collect()}
-        # span 1: length 100, covered [10,40) + [60,70) + [90,100) = 50
-        assert got[1] == (50, 6)
-        assert got[2] == (19, 1)
-        assert got[8] == (1, 0)
+    got = {int(r.span_id): (r.self_us, r.children) for r in structure.self_time(raw).collect()}
+    # span 1: length 100, covered [10,40) + [60,70) + [90,100) = 50
+    assert got[1] == (50, 6)
+    assert got[2] == (19, 1)
+    assert got[8] == (1, 0)

@@ -42,7 +42,7 @@ def test_span_volume_stream_restart(spark, scratch):
     _land(raw, scratch, 3)
     for _ in range(2):
         stream = jobs.file_stream(spark, f"{scratch}/in", schemas.SPAN_LOG, max_files=1)
-        jobs._start_upserts(jobs.span_volume_counts(stream), f"{scratch}/counts", f"{scratch}/ck", True, 0)
+        jobs.start_span_volume_stream(stream, f"{scratch}/counts", f"{scratch}/ck", available_now=True)
     got = jobs.latest_rows(spark, f"{scratch}/counts", ["t"])
     ms = (F.col("start_time_us") - F.pmod("start_time_us", 1000)) / 1000
     want = raw.groupBy((F.floor(ms / 5000) * 5000).cast("long").alias("t")).count()
@@ -77,9 +77,9 @@ def test_error_rate_and_latest_state_streams_restart(spark, scratch):
     _land(sess, f"{scratch}/sess", 3)
     for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
         a = jobs.file_stream(spark, f"{scratch}/app/in", schemas.APP_SPANS, max_files=1)
-        jobs._start_upserts(jobs.error_counts(a), f"{scratch}/err", f"{scratch}/ck1", True, 0)
+        jobs.start_error_rate_stream(a, f"{scratch}/err", f"{scratch}/ck1", available_now=True)
         s = jobs.file_stream(spark, f"{scratch}/sess/in", schemas.SESSIONS, max_files=1)
-        jobs._start_upserts(jobs.latest_state_counts(s), f"{scratch}/state", f"{scratch}/ck2", True, 0)
+        jobs.start_latest_state_stream(s, f"{scratch}/state", f"{scratch}/ck2", available_now=True)
     got = jobs.latest_rows(spark, f"{scratch}/err", ["service", "window_start"])
     want = app.groupBy(F.lower("ServiceName").alias("service"), F.date_trunc("minute", "Timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("spans"), F.count(F.when(F.col("StatusCode") == 2, 1)).alias("errors")
@@ -88,3 +88,19 @@ def test_error_rate_and_latest_state_streams_restart(spark, scratch):
     assert S.spark_rows(jobs.latest_state_matches(spark, f"{scratch}/state")) == S.spark_rows(
         sessions.users_by_latest_state(sess)
     )
+
+
+def test_snapshots_replace_old_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 3)
+    raw = Tables(spark, S.data_dir("sf0.001")).span_log()
+    os.makedirs(f"{scratch}/in")
+    _land(raw, scratch, 8)
+    stream = jobs.file_stream(spark, f"{scratch}/in", schemas.SPAN_LOG, max_files=1)
+    jobs.start_span_volume_stream(stream, f"{scratch}/counts", f"{scratch}/ck", available_now=True)
+    upto, folders, later = jobs._log_parts(spark, f"{scratch}/counts")
+    assert upto == 5 and len(later) == 2 and len(folders) == 3
+    # A snapshot that was never finished is not read.
+    os.makedirs(f"{scratch}/counts/snapshots/upto=7")
+    ms = (F.col("start_time_us") - F.pmod("start_time_us", 1000)) / 1000
+    want = raw.groupBy((F.floor(ms / 5000) * 5000).cast("long").alias("t")).count()
+    assert S.spark_rows(jobs.latest_rows(spark, f"{scratch}/counts", ["t"])) == S.spark_rows(want)
