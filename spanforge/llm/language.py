@@ -28,8 +28,11 @@ SAMPLE_PER_LANGUAGE = 600
 REJECTED_SHARE = 0.001
 
 
-def _groups(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of all letter groups of a block, for each group size, with their bounds."""
+def _groups(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets of all letter groups of a block, for each group size, with each text's first and end.
+
+    Groups that run on from one text into the next lie between these bounds.
+    """
     folded = np.where((data >= 65) & (data <= 90), data + 32, data)
     folded = np.where(folded < 65, 32, folded).astype(np.uint32)  # digits and signs tell no language
     out = []
@@ -39,14 +42,15 @@ def _groups(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.
         for i in range(size):
             total = total * np.uint32(0x01000193) + folded[i : i + n]
         total = (total * np.uint32(0x9E3779B1)) >> np.uint32(17)
-        out.append((total + np.uint32((size == 5) * BUCKETS // 2), np.minimum(offsets, n)))
+        first = np.minimum(offsets[:-1], n)
+        out.append((total + np.uint32((size == 5) * BUCKETS // 2), first, np.maximum(offsets[1:] - size + 1, first)))
     return out
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of one text and their shares."""
     data = np.frombuffer(text.encode(), np.uint8)
-    parts = [g for g, _ in _groups(data, np.array([0, len(data)]))]
+    parts = [g for g, _, _ in _groups(data, np.array([0, len(data)]))]
     found, counts = np.unique(np.concatenate(parts), return_counts=True)
     return found.astype(np.int64), counts / max(counts.sum(), 1)
 
@@ -69,11 +73,11 @@ class LanguageModel:
         out = np.zeros((len(column), len(self.languages)))
         for block in tokens.blocks(column):
             total, count = np.zeros((block.size, len(self.languages))), np.zeros(block.size)
-            for groups, bounds in _groups(block.data, block.offsets):
+            for groups, first, end in _groups(block.data, block.offsets):
                 for k in range(len(self.languages)):
                     sums = np.concatenate([[0.0], np.cumsum(self.table[k][groups], dtype=np.float64)])
-                    total[:, k] += np.diff(sums[bounds])
-                count += np.diff(bounds)
+                    total[:, k] += sums[end] - sums[first]
+                count += end - first
             mean = total / np.maximum(count, 1)[:, None]
             out[block.first : block.first + block.size] = _softmax(mean + self.bias)
         return out

@@ -2,6 +2,9 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
+
 from spanforge.llm import language
 
 
@@ -22,3 +25,13 @@ def test_odd_texts_and_no_labels(spark):
     got = [r.lang_pred for r in language.identify_languages(docs, model).orderBy("doc_id").collect()]
     assert got[:3] == ["und"] * 3 and got[4] == "x"
     assert language.labelled_sample(docs.limit(0).withColumn("lang", docs.text)) == []
+
+
+def test_other_texts_have_no_say(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    rows = [r for r in docs.where("lang is not null").select("text", "lang").limit(400).collect() if r.text]
+    model = language.train([r.text for r in rows], [r.lang for r in rows], epochs=3)
+    texts = [" ".join(r.text.split()[:n]) for r in rows for n in (1, 2, 5)] + ["a", "ab", ""]
+    together = model.probabilities(pa.array(texts))
+    alone = np.concatenate([model.probabilities(pa.array([t])) for t in texts])
+    assert np.abs(together - alone).max() < 1e-6
