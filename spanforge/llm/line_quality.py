@@ -9,9 +9,9 @@ Long passages also repeat from host to host, as quotations or syndicated texts.
 stay in one document and are removed from all others.
 
 Copies of one document are not evidence of boilerplate: they share all their lines.
-So documents count as distinct by a hash of all their words, and a line is only removed
-if most of the documents that hold it are distinct in that sense. Pages that hold little
-but the same menu still differ in the rest, so they count one by one.
+So documents with the same words count once, and so do near copies of a text that has
+exact copies: they share a line with it and most of their other words too. Pages that
+share a menu differ in the rest and count one by one.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from spanforge.llm import tokens
 from spanforge.operators.lookup import small_side
 from spanforge.session import cut_lineage, work_dir
 
-#: A line is boilerplate in at least so many distinct documents of a host,
+#: A line is boilerplate in at least so many distinct documents of a host.
 MIN_DOCUMENTS = 10
-#: and if at least this share of the documents that hold it is distinct.
-MIN_DISTINCT = 0.5
+#: Texts are near copies if so many of their min-hash values over words agree.
+MIN_HASHES, NEAR_COPY = 16, 10
 #: A line of so many words is a passage, which is counted over all hosts
 PASSAGE_WORDS = 50
 #: and repeats if it is in at least so many distinct documents.
@@ -42,6 +42,7 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _DOC = "coalesce(doc_id, -1 - 9223372036854775807)"
 _FAILED = "(n_words < 50 OR 100 * n_repeat_words > 50 * n_words)"
 
+_FACTORS = np.random.Generator(np.random.PCG64(2)).integers(1, 1 << 63, MIN_HASHES, dtype=np.uint64) * 2 + 1
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "print")
 
 
@@ -50,6 +51,17 @@ def _marked(bounds: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marks)])[bounds])
 
 
+def _min_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the least of its mixed word hashes for each of several mixes; 0 without words."""
+    out = np.zeros((len(bounds) - 1, MIN_HASHES), np.int32)
+    worded = np.flatnonzero(np.diff(bounds))
+    if len(worded):
+        for k, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat((hashes ^ factor) * factor >> np.uint64(32), bounds[worded])
+            out[worded, k] = least.astype(np.uint32).view(np.int32)
+    return out
+
+
 def _repeated(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """In an order that groups equal hashes of a text: (rows, equals the one before)."""
     keys = tokens.mix(hashes + text.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -59,8 +71,8 @@ def _repeated(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return order, same
 
 
-def _measure(block: tokens.Block) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Measures of each text; then of each line with a word: its text, hash and words."""
+def _measure(block: tokens.Block) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Measures of each text; then of each line with a word: its text, hash and words; then min-hashes of the texts."""
     found = tokens.words(block)
     exact = block.hasher(lower=False)
     hashes, text = exact(found.starts, found.ends), found.text
@@ -98,34 +110,59 @@ def _measure(block: tokens.Block) -> tuple[list[np.ndarray], np.ndarray, np.ndar
         np.bincount(text[first][again], minlength=block.size), _marked(found.bounds, covered),
         whole.view(np.int64),
     ]
-    return measures, text[first], normal.view(np.int64), last - first
+    return measures, text[first], normal.view(np.int64), last - first, _min_hashes(hashes, found.bounds)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, host, text)`` measured: counts, a hash of all words, and hash and words of each line."""
+    """``docs(doc_id, host, text)`` measured: counts, a hash of all words, hash and words of each line, and min-hashes."""
 
     def measure(batches):
         for batch in batches:
             for block in tokens.blocks(batch.column(2)):
-                measures, text, hashes, sizes = _measure(block)
+                measures, text, hashes, sizes, least = _measure(block)
                 cuts = np.searchsorted(text, np.arange(block.size + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(block.first, block.size) for k in range(2)]
                     + [pa.array(m.astype(np.int64)) for m in measures]
-                    + [pa.ListArray.from_arrays(cuts, pa.array(v.astype(np.int64))) for v in (hashes, sizes)],
-                    ["doc_id", "host", *_MEASURES, "lines", "line_words"],
+                    + [pa.ListArray.from_arrays(cuts, pa.array(v.astype(np.int64))) for v in (hashes, sizes)]
+                    + [pa.ListArray.from_arrays(np.arange(block.size + 1, dtype=np.int32) * MIN_HASHES, pa.array(least.ravel()))],
+                    ["doc_id", "host", *_MEASURES, "lines", "line_words", "least"],
                 )
 
-    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in _MEASURES)}, lines array<long>, line_words array<long>"
+    schema = f"doc_id long, host string, {', '.join(f'{m} long' for m in _MEASURES)}, lines array<long>, line_words array<long>, least array<int>"
     return docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), "text").mapInArrow(measure, schema)
 
 
+def gather_near_copies(measured: DataFrame) -> DataFrame:
+    """``measured`` with the ``print`` of near copies replaced by that of the text they copy."""
+    copied = cut_lineage(
+        measured.groupBy("print").agg(F.count("*").alias("copies"), F.first("lines").alias("lines"), F.first("least").alias("of_least"))
+        .where("copies > 1")
+    )
+    lines = (
+        copied.select("print", "copies", F.explode("lines").alias("line"))
+        .groupBy("line").agg(F.max(F.struct("copies", "print")).alias("most"))
+        .select("line", F.col("most.print").alias("of"))
+    )
+    shared = (
+        measured.select("print", F.explode(F.array_distinct("lines")).alias("line"))
+        .join(small_side(cut_lineage(lines)), "line").where("print <> of").select("print", "of").distinct()
+    )
+    agree = F.size(F.filter(F.zip_with("least", "of_least", lambda a, b: a == b), lambda same: same))
+    near = (
+        shared.join(small_side(copied.select(F.col("print").alias("of"), "of_least")), "of")
+        .join(measured.select("print", "least"), "print").where(agree >= NEAR_COPY)
+        .groupBy("print").agg(F.min("of").alias("of"))
+    )
+    return measured.join(small_side(cut_lineage(near)), "print", "left").withColumn("print", F.coalesce("of", "print")).drop("of")
+
+
 def _repeated_by(held: DataFrame, keys: list[str], documents: int) -> DataFrame:
     """``keys`` of the lines in ``held`` that enough distinct documents share, and the least ``doc`` with each."""
     return (
-        held.groupBy(*keys, "print").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
-        .groupBy(*keys).agg(F.count("*").alias("distinct_docs"), F.sum("n").alias("docs"), F.min("doc").alias("keeper"))
-        .where((F.col("distinct_docs") >= documents) & (F.col("distinct_docs") >= MIN_DISTINCT * F.col("docs")))
+        held.groupBy(*keys, "print").agg(F.min("doc").alias("doc"))
+        .groupBy(*keys).agg(F.count("*").alias("distinct_docs"), F.min("doc").alias("keeper"))
+        .where(F.col("distinct_docs") >= documents)
         .select(*keys, "keeper")
     )
 
@@ -166,8 +203,9 @@ def document_quality(docs: DataFrame) -> DataFrame:
     measured = spark.read.parquet(folder)
     lines = measured.select("row", "host", F.expr(_DOC).alias("doc"), F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
     lines = lines.select("row", "host", "doc", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words"))
-    repeated = small_side(cut_lineage(repeated_lines(measured)))
-    shared = small_side(cut_lineage(repeated_passages(measured, repeated)))
+    gathered = gather_near_copies(measured)
+    repeated = small_side(cut_lineage(repeated_lines(gathered)))
+    shared = small_side(cut_lineage(repeated_passages(gathered, repeated)))
     passages = (
         lines.where(F.col("words") >= PASSAGE_WORDS).join(shared, "line")
         .join(repeated, ["host", "line"], "left_anti")

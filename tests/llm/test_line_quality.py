@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from spanforge.llm import line_quality
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -53,6 +55,21 @@ def test_menus_go_and_copies_stay(spark):
     assert texts == {d: t.split("\n")[1] if d < 200 else t for d, _, t in rows if not 100 <= d < 140}
 
 
+@pytest.mark.parametrize("copies", [0, 30, 900])
+def test_copies_of_a_page_do_not_protect_its_menu(spark, copies):
+    rng = random.Random(6)
+
+    def prose(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    menu, page = prose(15), prose(90)
+    rows = [(i, "host", f"{menu}\n{prose(90)}") for i in range(500)]
+    rows += [(1000 + i, "host", f"{menu}\n{page}") for i in range(copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    got = line_quality.document_quality(docs).collect()
+    assert len(got) == 500 + copies and all(r.kept and r.n_removed_words == 15 for r in got)
+
+
 def test_stub_pages_are_distinct_by_their_few_own_words(spark):
     rng = random.Random(8)
 
