@@ -1,6 +1,6 @@
-"""Query-log analytics: lifecycles per host and concurrency per second.
+"""Query-log analytics: lifecycles per host, concurrency per second and tracing coverage.
 
-Both de-duplicate exact repeated rows (flush retries) with a map-side partial
+All de-duplicate exact repeated rows (flush retries) with a map-side partial
 aggregate before grouping, so a heavily reused query id never gathers all its
 rows in one task.
 """
@@ -85,6 +85,47 @@ def concurrent_queries(
     ).select("hostname", F.timestamp_seconds("sec").alias("second"), "running")
 
 
+def tracing_coverage(query_log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Started queries against query spans, per host and UTC day.
+
+    A start and a span match when host and query id are equal and the span starts within
+    the second that the log names. ``coverage`` is the share of starts with a span (null
+    without starts); ``unlogged_spans`` counts query spans without a start. Both sides
+    meet on host, query id and second, so a reused id spreads over the seconds.
+    """
+    key = ["hostname", "query_id", "second"]
+    starts = query_log.where(F.col("type") == C.QUERY_START).select(
+        "hostname", "query_id", F.unix_seconds("event_time").alias("second")
+    ).distinct()
+    spans = raw.where(F.col("operation_name") == C.QUERY_OPERATION).select(
+        "hostname", "trace_id", "span_id", "start_time_us",
+        F.col("attribute")[C.QUERY_ID_KEY].alias("query_id"), floor_div("start_time_us", 1_000_000).alias("second"),
+    )
+    found = F.lit(True).alias("found")
+    zero = F.lit(0).cast("long")
+    day = F.to_date(F.timestamp_seconds("second"))
+    logged = starts.join(spans.select(*key).distinct().select(*key, found), key, "left").select(
+        "hostname", day.alias("day"), F.lit(1).alias("queries"), F.col("found").cast("int").alias("traced"), zero.alias("unlogged")
+    )
+    traced = (
+        spans.join(starts.select(*key, found), key, "left")
+        .groupBy("hostname", "trace_id", "span_id")
+        .agg(F.max("found").alias("found"), F.min("second").alias("second"))
+        .select("hostname", day.alias("day"), zero.alias("queries"), zero.alias("traced"), F.col("found").isNull().cast("int").alias("unlogged"))
+    )
+    totals = logged.unionByName(traced).groupBy("hostname", "day").agg(
+        F.sum("queries").alias("queries"), F.coalesce(F.sum("traced"), zero).alias("traced"), F.sum("unlogged").alias("unlogged_spans")
+    )
+    coverage = F.when(F.col("queries") > 0, F.col("traced") / F.col("queries"))
+    return totals.select("hostname", "day", "queries", "traced", coverage.alias("coverage"), "unlogged_spans")
+
+
+def run_tracing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    return tracing_coverage(t.query_log(), t.span_log())
+
+
 def run_query_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return query_lifecycle(Tables(spark, data_dir).query_log())
@@ -126,3 +167,28 @@ FROM secs
 WHERE s >= epoch(TIMESTAMP '2026-03-20 00:00:00')::BIGINT AND s < epoch(TIMESTAMP '2026-03-27 00:00:00')::BIGINT
 GROUP BY hostname, s
 """
+
+TRACING_COVERAGE_SQL = """
+WITH starts AS (SELECT DISTINCT hostname, query_id, event_time FROM query_log WHERE type = 1),
+spans AS (SELECT * FROM span_log WHERE operation_name = 'query'),
+pairs AS (
+  SELECT DISTINCT s.hostname, s.query_id, s.event_time, p.trace_id, p.span_id
+  FROM starts s JOIN spans p ON p.hostname = s.hostname AND p.attribute['clickhouse.query_id'] = s.query_id
+   AND p.start_time_us >= epoch_us(s.event_time) AND p.start_time_us < epoch_us(s.event_time) + 1000000
+),
+a AS (
+  SELECT hostname, CAST(event_time AS DATE) AS day, count(*) AS queries,
+         count(*) FILTER (WHERE (hostname, query_id, event_time) IN (SELECT (hostname, query_id, event_time) FROM pairs)) AS traced
+  FROM starts GROUP BY ALL
+),
+b AS (
+  SELECT hostname, CAST(make_timestamp(first) AS DATE) AS day, count(*) FILTER (WHERE NOT matched) AS unlogged
+  FROM (SELECT hostname, trace_id, span_id, min(start_time_us) AS first,
+               (hostname, trace_id, span_id) IN (SELECT (hostname, trace_id, span_id) FROM pairs) AS matched
+        FROM spans GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT hostname, day, coalesce(queries, 0) AS queries, coalesce(traced, 0) AS traced,
+       CASE WHEN queries > 0 THEN traced / queries END AS coverage, coalesce(unlogged, 0) AS unlogged_spans
+FROM a FULL JOIN b USING (hostname, day)
+"""

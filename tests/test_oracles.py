@@ -49,6 +49,7 @@ CASES = [
     (spanlog.run_load_span_log, spanlog.LOAD_SPAN_LOG_SQL),
     (spanlog.run_export_zipkin_spans, spanlog.EXPORT_ZIPKIN_SPANS_SQL),
     (spanlog.run_export_zipkin_cluster_spans, spanlog.EXPORT_ZIPKIN_CLUSTER_SPANS_SQL),
+    (querylog.run_tracing_coverage, querylog.TRACING_COVERAGE_SQL),
     (querylog.run_query_lifecycle, querylog.QUERY_LIFECYCLE_SQL),
     (querylog.run_concurrent_queries_per_second, querylog.CONCURRENT_QUERIES_PER_SECOND_SQL),
     (sessions.run_users_by_latest_state, sessions.USERS_BY_LATEST_STATE_SQL),
