@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spanforge.llm import tokens
 from spanforge.operators.lookup import small_side
@@ -55,8 +56,8 @@ def with_tokens_and_topic(docs: DataFrame, keep_text: bool = True) -> DataFrame:
                 [*(batch.column(n) for n in names), pa.array(counts), topic], [*names, "tokens", "topic"]
             )
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.mapInArrow(measure, f"{fields}, tokens long, topic string")
+    schema = StructType([*kept, StructField("tokens", LongType()), StructField("topic", StringType())])
+    return docs.mapInArrow(measure, schema)
 
 
 def tempered_targets(weights: dict[str, float], power: float) -> dict[str, float]:

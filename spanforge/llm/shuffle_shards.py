@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from spanforge.llm.columns import beside
 from spanforge.operators.lookup import small_side
 from spanforge.session import work_dir
 
@@ -30,8 +32,13 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFra
     rows are written to the session's shared folder first, and the result reads them
     there, so it stays the same however often tasks are repeated.
     """
-    spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
+    clashing = [c for c in docs.columns if c.startswith("_") or "." in c]
+    return beside(docs, clashing, lambda rows: _shuffled(rows, shards, seed))
+
+
+def _shuffled(docs: DataFrame, shards: int, seed: int) -> DataFrame:
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     names = docs.columns
@@ -47,9 +54,9 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFra
         .withColumn("_bucket", F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(buckets)))
         .groupBy("_bucket")
     )
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    schema = StructType([*docs.schema, StructField("_bucket", LongType()), StructField("_place", LongType())])
     folder = work_dir(spark, "shuffle")
-    placed.applyInArrow(permute, f"{fields}, _bucket long, _place long").write.parquet(folder)
+    placed.applyInArrow(permute, schema).write.parquet(folder)
     written = spark.read.parquet(folder)
     sizes = written.groupBy("_bucket").count().orderBy("_bucket").collect()  # one row per bucket
     starts = np.concatenate([[0], np.cumsum([r["count"] for r in sizes])]).tolist()
