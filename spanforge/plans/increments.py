@@ -22,7 +22,6 @@ time; of two at once, the one that ends later fails.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import uuid
 from collections import Counter
 
@@ -94,10 +93,7 @@ class TraceTableStore:
 
     def _manifest(self) -> tuple[int, dict[str, list[str]]]:
         """Number and content of the newest manifest."""
-        versions = [name for name in self._files.names("manifest/*") if name.endswith(".json")]
-        if not versions:
-            return 0, {"loads": [], **{kind: [] for kind in _SCHEMAS}}
-        return int(versions[-1][:-5]), json.loads(self._files.read(f"manifest/{versions[-1]}"))
+        return self._files.manifest({"loads": [], **{kind: [] for kind in _SCHEMAS}})
 
     def merged(self, load_id: str) -> bool:
         return load_id in self._manifest()[1]["loads"]
@@ -162,7 +158,7 @@ class TraceTableStore:
         new["roots"] = self._write("roots", roots, load, "query_id")
 
         merged = {kind: [p for p in parts if p not in stale] + new.get(kind, []) for kind, parts in known.items()}
-        self._files.publish(f"manifest/{version + 1:08d}.json", json.dumps(merged, indent=0))
+        self._files.commit(version, merged)
         return True
 
     def _new_rows(self, spans: DataFrame, known: dict[str, list[str]], queries: DataFrame) -> DataFrame:

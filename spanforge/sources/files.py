@@ -6,6 +6,7 @@ by small files that appear whole or not at all.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,12 @@ class SharedFiles:
         final = self._path(self.root, name)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise RuntimeError(f"another load was stored first: {name}")
+
+    def manifest(self, empty: dict) -> tuple[int, dict]:
+        """Number and content of the newest manifest, which lists the parts that count; 0 and ``empty`` without one."""
+        versions = [name for name in self.names("manifest/*") if name.endswith(".json")]
+        return (int(versions[-1][:-5]), json.loads(self.read(f"manifest/{versions[-1]}"))) if versions else (0, empty)
+
+    def commit(self, version: int, content: dict) -> None:
+        """Make ``content`` the manifest after number ``version``; fails if another one came first."""
+        self.publish(f"manifest/{version + 1:08d}.json", json.dumps(content, indent=0))

@@ -86,6 +86,17 @@ def _finish(q: StreamingQuery, available_now: bool) -> StreamingQuery:
     return q
 
 
+def run_batches(stream: DataFrame, use, checkpoint: str, trigger_ms: int, available_now: bool) -> StreamingQuery:
+    """Start a stream that calls ``use(batch, batch_id)`` for every batch."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(use)
+    return _finish(_trigger(writer, available_now, trigger_ms).start(), available_now)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint keeps for its stream, over all restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 # --- appending jobs -----------------------------------------------------------
 
 
@@ -258,20 +269,17 @@ def start_attribute_spans_stream(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        metadata = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
-        stream_id = json.loads(metadata)["id"]
         batch = batch.persist()
         try:
             store.merge(
-                f"batch-{stream_id}-{batch_id}",
+                f"batch-{stream_id(batch.sparkSession, checkpoint)}-{batch_id}",
                 batch.filter(F.col("kind") == "s").select("span.*"),
                 batch.filter(F.col("kind") == "q").select("q.*"),
             )
         finally:
             batch.unpersist()
 
-    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _finish(_trigger(w, available_now, trigger_ms).start(), available_now)
+    return run_batches(stream, merge, checkpoint, trigger_ms, available_now)
 
 
 # --- entry points -----------------------------------------------------------
