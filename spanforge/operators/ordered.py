@@ -8,7 +8,9 @@ first: a repeated task would otherwise be free to draw other borders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanforge.session import cut_lineage
@@ -41,3 +43,42 @@ def earlier_maximum(rows: DataFrame, keys: list[str], order: str, value: str, na
     return placed.withColumn("__local", F.max(value).over(inside)).join(handed_on, [*keys, "__range"], "left").select(
         *rows.columns, F.greatest("__local", "__carried").alias(name)
     )
+
+
+def _cell(value: Column) -> Column:
+    """A coarse histogram cell of a whole number: sixteen per power of two, in the order of the values."""
+    pos = F.floor(F.log2(value.cast("double") + 1.0) * 16).cast("int")
+    neg = -1 - F.floor(F.log2((-value).cast("double")) * 16).cast("int")
+    return F.when(value >= 0, pos).otherwise(neg)
+
+
+def values_at_ranks(rows: DataFrame, key: str, value: str, ranks: Callable[[Column], list[Column]]) -> DataFrame:
+    """The exact values that hold given ranks (from 1) among all values of a key.
+
+    ``ranks`` gives the ranks from the number of values. Returns ``key``, ``n`` (that
+    number), ``i`` (position in the list of ranks) and ``value``.
+
+    Values are counted per histogram cell first. A running sum over the cells of a key, a
+    few thousand at most, tells which cell holds a rank; only values of such cells are
+    counted one by one and ranked. So no window spans all values of a hot key.
+    """
+    base = rows.select(key, value, _cell(F.col(value)).alias("cell"))
+    cells = base.groupBy(key, "cell").agg(F.count(F.lit(1)).alias("c"))
+    so_far = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.select(key, "cell", "c", F.sum("c").over(so_far).alias("cum"), F.sum("c").over(Window.partitionBy(key)).alias("n"))
+    wanted = cells.select("*", F.posexplode(F.array(*ranks(F.col("n")))).alias("i", "k"))
+    hit = wanted.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k"))).select(
+        key, "cell", "i", "n", (F.col("k") - (F.col("cum") - F.col("c"))).alias("r")
+    )
+    values = (
+        base.join(hit.select(key, "cell").distinct(), [key, "cell"], "left_semi")
+        .groupBy(key, "cell", value)
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    inside = Window.partitionBy(key, "cell").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("cum", F.sum("c").over(inside))
+    return (
+        values.join(hit, [key, "cell"])
+        .where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r")))
+        .select(key, "n", "i", value)
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanforge import config as C
@@ -170,6 +170,24 @@ def clicks_by_app_platform_month(sessions: DataFrame) -> DataFrame:
     )
 
 
+def weekly_user_retention(sessions: DataFrame) -> DataFrame:
+    """Per app and week of first use, how many of its users are active in each later week.
+
+    Weeks begin on Monday, UTC. A user is reduced to their set of weeks before the shuffle,
+    so neither copies of a session nor a user with very many of them matter.
+    """
+    week = F.date_trunc("week", "created_at").cast("date")
+    users = sessions.groupBy("app", "user_id").agg(F.collect_set(week).alias("weeks"))
+    active = users.select("app", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = active.groupBy(
+        "app", "cohort_week", F.call_function("div", F.datediff("week", "cohort_week"), F.lit(7)).cast("int").alias("weeks_later")
+    ).agg(F.count("*").alias("active"))
+    cohort = Window.partitionBy("app", "cohort_week")  # one row per later week
+    return counts.withColumn("users", F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(cohort)).select(
+        "app", "cohort_week", "weeks_later", "users", "active", (F.col("active") / F.col("users")).alias("retention")
+    )
+
+
 def heavy_users(
     sessions: DataFrame, min_share: float = 0.01, counters: int = 2000
 ) -> DataFrame:
@@ -252,6 +270,11 @@ def run_sessions_daily_active_users(spark: SparkSession, data_dir: str) -> DataF
     return sessions_daily_active_users(_sessions(spark, data_dir))
 
 
+def run_weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return weekly_user_retention(Tables(spark, data_dir).sessions())
+
+
 def run_daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_active_users_approx(_sessions(spark, data_dir))
 
@@ -305,6 +328,14 @@ SELECT app, CAST(created_at AS DATE) AS day, count(DISTINCT user_id) AS users,
 FROM one GROUP BY app, day
 """
 
+WEEKLY_USER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT app, user_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM sessions),
+cohort AS (SELECT app, user_id, min(week) AS cohort_week FROM active GROUP BY ALL),
+size AS (SELECT app, cohort_week, count(*) AS users FROM cohort GROUP BY ALL)
+SELECT app, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, any_value(users), count(*), count(*) / any_value(users)
+FROM active JOIN cohort USING (app, user_id) JOIN size USING (app, cohort_week) GROUP BY ALL
+"""
+
 CLICKS_BY_APP_PLATFORM_MONTH_SQL = """
 SELECT app, platform, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS month,
        count(*) AS rows, sum(clicks) AS clicks

@@ -18,6 +18,7 @@ from spanforge.functions.maps import sorted_entries
 from spanforge.functions.sampling import keep_trace
 from spanforge.functions.times import floor_div, floor_log2
 from spanforge.operators.lookup import small_side
+from spanforge.operators.ordered import values_at_ranks
 from spanforge.session import ensure_utc, work_dir
 from spanforge.sources.tables import Tables, month_of
 
@@ -125,66 +126,18 @@ def operation_latency_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def _duration_cell(us: F.Column) -> F.Column:
-    """A coarse, order-preserving histogram cell of a duration in µs.
-
-    Sixteen cells per power of two, mirrored for negative values; the cells
-    only need to be monotone in the duration for the rank search to be exact.
-    """
-    pos = F.floor(F.log2(us.cast("double") + 1.0) * 16).cast("int")
-    neg = -1 - F.floor(F.log2((-us).cast("double")) * 16).cast("int")
-    return F.when(us >= 0, pos).otherwise(neg)
-
-
 def operation_latency_percentiles(raw: DataFrame, quantiles=QUANTILES) -> DataFrame:
-    """Exact nearest-rank percentiles (ms) per operation.
-
-    1. Count spans per (operation, histogram cell) with a partial aggregate.
-    2. Per operation, a running sum over its cells (a few thousand rows at
-       most) finds, for each quantile, the cell holding rank ``ceil(q * n)``
-       and the rank still needed inside it.
-    3. Only the spans of those target cells are counted per distinct duration
-       and ranked in a window partitioned by (operation, cell), so no window
-       ever spans all values of a hot operation.
-    """
-    base = raw.select(
-        "operation_name", _dur_us().alias("us"), _duration_cell(_dur_us()).alias("cell")
-    )
-    cells = base.groupBy("operation_name", "cell").agg(F.count(F.lit(1)).alias("c"))
-    wc = Window.partitionBy("operation_name").orderBy("cell")
-    cells = cells.select(
-        "operation_name",
-        "cell",
-        "c",
-        F.sum("c").over(wc.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("c").over(Window.partitionBy("operation_name")).alias("n"),
-    )
+    """Exact nearest-rank percentiles (ms) per operation."""
     # Target rank ceil(q * n) in exact integer arithmetic, with q in basis points.
-    q_arr = F.array(*[F.lit(int(round(q * 10_000))) for q in quantiles])
-    want = cells.select(
-        "operation_name", "cell", "c", "cum", "n",
-        F.posexplode(q_arr).alias("qi", "bp"),
-    ).withColumn("k", floor_div(F.col("bp") * F.col("n") + 9_999, 10_000))
-    want = want.withColumn("k", F.greatest(F.col("k"), F.lit(1)))
-    hit = want.filter((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k"))).select(
-        "operation_name", "cell", "qi", "n", (F.col("k") - (F.col("cum") - F.col("c"))).alias("r")
-    )
-    values = (
-        base.join(hit.select("operation_name", "cell").distinct(), ["operation_name", "cell"], "left_semi")
-        .groupBy("operation_name", "cell", "us")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    wv = Window.partitionBy("operation_name", "cell").orderBy("us")
-    values = values.withColumn("cum", F.sum("c").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = (
-        values.join(hit, ["operation_name", "cell"])
-        .filter((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r")))
-        .select("operation_name", "n", "qi", (F.col("us") / 1000.0).alias("v"))
+    points = [int(round(q * 10_000)) for q in quantiles]
+    picked = values_at_ranks(
+        raw.select("operation_name", _dur_us().alias("us")), "operation_name", "us",
+        lambda n: [F.greatest(floor_div(n * bp + 9_999, 10_000), F.lit(1)) for bp in points],
     )
     names = [f"p{int(round(q * 100))}_ms" for q in quantiles]
     return picked.groupBy("operation_name").agg(
         F.first("n").alias("spans"),
-        *[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(n) for i, n in enumerate(names)],
+        *[F.max(F.when(F.col("i") == i, F.col("us") / 1000.0)).alias(n) for i, n in enumerate(names)],
     )
 
 

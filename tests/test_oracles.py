@@ -6,8 +6,8 @@ import os
 import pytest
 
 import support as S
-from spanforge.plans import appspans, errors, increments, queryindex, querylog, requests, sessions, spanlog, spans, structure, traces, traceview, workload
-from spanforge.streaming import jobs as streams
+from spanforge.plans import appspans, errors, increments, queryindex, querylog, requests, runs, sessions, spanlog, spans, structure, traces, traceview, workload
+from spanforge.streaming import assembly, jobs as streams, upkeep
 
 CASES = [
     (traces.run_completed_queries, traces.COMPLETED_QUERIES_SQL),
@@ -77,6 +77,12 @@ CASES = [
     (traceview.run_adjust_clock_skew, traceview.ADJUST_CLOCK_SKEW_SQL),
     (traceview.run_span_critical_path_share, traceview.SPAN_CRITICAL_PATH_SHARE_SQL),
     (errors.run_error_origins, errors.ERROR_ORIGINS_SQL),
+    (errors.run_failing_trace_attributes, errors.FAILING_TRACE_ATTRIBUTES_SQL),
+    (runs.run_explain_slow_runs, runs.EXPLAIN_SLOW_RUNS_SQL),
+    (runs.run_straggling_hosts, runs.STRAGGLING_HOSTS_SQL),
+    (sessions.run_weekly_user_retention, sessions.WEEKLY_USER_RETENTION_SQL),
+    (upkeep.run_maintain_trace_store, upkeep.EXPIRED_SPAN_TOTALS_SQL),
+    (assembly.run_assemble_traces_stream, assembly.ASSEMBLED_TRACES_SQL),
     (workload.run_query_time_by_table, workload.QUERY_TIME_BY_TABLE_SQL),
     (workload.run_workload_by_statement, workload.WORKLOAD_BY_STATEMENT_SQL),
     (workload.run_unfinished_queries, workload.UNFINISHED_QUERIES_SQL),
