@@ -21,10 +21,16 @@ HEX = r"[0-9a-f]{32,}"
 #: Tokens that the Markov models judge.
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
-#: Mean log-likelihood ratio per character pair from which a token counts as random.
-MIN_RATIO = 0.0
+#: Share of labelled samples of either class that is left aside as untypical when the limit is drawn.
+UNTYPICAL = 0.001
 #: Documents whose words serve as samples of ordinary identifiers.
 TRAINING_DOCUMENTS = 500
+#: A random token has at least so many different characters; a ruled line or a repeated pattern has fewer.
+MIN_DIFFERENT = 8
+#: Ids of this form are random, but no secrets.
+UUID = "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+#: Matches whose positions are added up at a time.
+_BLOCK = 256
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 
@@ -47,24 +53,47 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), at["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(step, start, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    # An array is copied whenever it grows, so spans are gathered in short ones that are joined at the end.
+    def add_block(state: Column, first: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), empty.alias("spans"))
+        block = F.aggregate(F.slice(step, first, _BLOCK), start, add)
+        return F.transform(F.array(block), lambda b: F.struct(
+            b["at"].alias("at"), F.concat(state["blocks"], F.array(b["spans"])).alias("blocks")
+        ))[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,kind:int,end:int,value:string>>>").alias("blocks"))
+    firsts = F.sequence(F.lit(1), F.size(found), F.lit(_BLOCK))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(firsts, start, add_block, lambda s: s["blocks"]))).otherwise(empty)
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Training samples (``value``, ``is_random``) from the words of some documents.
 
-    Words of eight letters or more are ordinary identifiers. Their digests, in base64
+    Ordinary identifiers are words of eight letters or more, and runs of three words
+    written as names in code, paths and dated files are. Digests of the words, in base64
     and in hexadecimal, are as random as keys and passwords, and labelled so.
     """
     share = TRAINING_DOCUMENTS / max(docs.count(), 1)
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{8,}"), F.lit(0))).alias("word"))
+    words = drawn.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0)).alias("words"))
+    threes = words.where(F.size("words") > 2).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words") - 2, F.lit(3)), lambda i: F.slice("words", i, F.lit(3))
+    )).alias("words")).distinct()
+    number = F.pmod(F.xxhash64("words"), F.lit(10_000)).cast("string")
+    first, capitals = F.col("words")[0], F.transform("words", F.initcap)
+    names = [
+        F.array_join("words", "_"), F.array_join("words", "-"), F.array_join("words", "/"), F.array_join(capitals, ""),
+        F.concat_ws("/", first, F.array_join(capitals, "")), F.upper(F.array_join("words", "_")),
+        F.concat_ws("-", F.array_join("words", "_"), number), F.concat(F.array_join(capitals, ""), F.lit("V"), number),
+    ]
+    single = words.select(F.explode(F.filter("words", lambda w: F.length(w) >= 8)).alias("word")).distinct()
     digest = F.sha2("word", 256)
-    kinds = [(F.col("word"), False), (F.base64(F.unhex(digest)), True), (F.substring(digest, 1, 32), True)]
-    samples = F.array(*(F.struct(v.alias("value"), F.lit(r).alias("is_random")) for v, r in kinds))
-    return words.distinct().select(F.explode(samples).alias("s")).select("s.value", "s.is_random")
+    random = F.explode(F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 32)))
+    return (
+        threes.select(F.explode(F.array(*names)).alias("value"), F.lit(False).alias("is_random"))
+        .union(single.select("word", F.lit(False)))
+        .union(single.select(random, F.lit(True)))
+    )
 
 
 def train_markov(samples: DataFrame) -> list[float]:
@@ -97,7 +126,26 @@ def mean_ratio(value: Column, ratios: list[float]) -> Column:
     return total / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+def fit_models(samples: DataFrame) -> tuple[list[float], float]:
+    """The pair ratios, and the mean ratio from which a token counts as random.
+
+    A quarter of the samples takes no part in the training. The limit lies midway between the
+    highest ratio of the ordinary and the lowest of the random ones among them, but for the
+    share ``UNTYPICAL`` of each. If the classes overlap, the ordinary ones decide.
+    """
+    held_back = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
+    ratios = train_markov(samples.where(~held_back))
+    judged = samples.where(held_back & F.col("value").rlike(f"^{TOKEN}")).withColumn("ratio", mean_ratio(F.col("value"), ratios))
+    ordinary, random = judged.agg(
+        F.percentile_approx(F.when(~F.col("is_random"), F.col("ratio")), 1 - UNTYPICAL, 10_000),
+        F.percentile_approx(F.when(F.col("is_random"), F.col("ratio")), UNTYPICAL, 10_000),
+    ).first()
+    if ordinary is None or random is None:
+        return ratios, 0.0
+    return ratios, max(ordinary, (ordinary + random) / 2)
+
+
+def find_secrets(docs: DataFrame, ratios: list[float], min_ratio: float = 0.0) -> DataFrame:
     """``doc_id`` and ``found`` for every row of ``docs(doc_id, text)``.
 
     ``found`` lists structs ``start``, ``kind`` (place in ``KINDS``), ``end`` and ``value``
@@ -115,7 +163,9 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     def fresh(token: Column) -> Column:
         apart = F.forall("known", lambda k: (k["end"] <= token["start"]) | (k["start"] >= token["end"]))
-        return apart & (mean_ratio(token["value"], ratios) >= MIN_RATIO)
+        value = token["value"]
+        varied = F.size(F.array_distinct(F.split(value, ""))) >= MIN_DIFFERENT
+        return varied & ~value.rlike(UUID) & (mean_ratio(value, ratios) >= min_ratio) & apart
 
     return rows.select("doc_id", F.array_sort(F.concat("known", F.filter("tokens", fresh))).alias("found"))
 
@@ -129,7 +179,7 @@ def _listed(spans: Column) -> Column:
 def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents: counts by known form, their digest, and all spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, train_markov(labelled_strings(docs)))
+    found = find_secrets(docs, *fit_models(labelled_strings(docs)))
     counts = [
         F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)
     ]
