@@ -28,6 +28,8 @@ from spanforge.streaming.jobs import run_batches, stream_id, table_stream
 
 #: Seconds without a new span after which a trace is written.
 QUIET_SECONDS = 600
+#: So many parts of records are gathered in one, which then stays as it is.
+GATHER = 32
 
 _SPAN = "span_id decimal(20,0), parent_span_id decimal(20,0), hostname string, operation_name string, start_time_us long, finish_time_us long"
 _SPAN_FIELDS = [field.split()[0] for field in _SPAN.split(", ")]
@@ -96,9 +98,10 @@ class AssembledTraces:
         rows.write.parquet(f"{self.root}/{kind}/{part}")
         return part
 
-    def _records(self, known: dict) -> DataFrame:
+    def _records(self, known: dict, parts: list[str] | None = None) -> DataFrame:
+        """Records of ``parts`` (all, if not given) that no later one replaces."""
         replaced = small_side(self._read("replaced", known["replaced"]))
-        return self._read("records", known["records"]).join(replaced, ["trace_id", "part"], "left_anti")
+        return self._read("records", known["records"] if parts is None else parts).join(replaced, ["trace_id", "part"], "left_anti")
 
     def table(self) -> DataFrame:
         """The newest record of every trace written so far."""
@@ -144,6 +147,23 @@ class AssembledTraces:
             known["records"].append(part)
             known["replaced"].append(part)
             self._files.commit(version, {**known, "waiting": [part], "looked": now})
+            self._gather()
+
+    def _gather(self) -> None:
+        """Put the records of many looks in one part, without those that were replaced."""
+        version, known = self._manifest()
+        small = [part for part in known["records"] if not part.endswith(_GATHERED)]
+        if len(small) < GATHER:
+            return
+        part = _new_part(version) + _GATHERED
+        self._write("records", self._records(known, small).withColumn("part", F.lit(part)).hint("rebalance"), part)
+        # What was replaced in these parts is gone now; the rest of the list still counts.
+        self._write("replaced", self._read("replaced", known["replaced"]).where(~F.col("part").isin(small)), part)
+        others = [old for old in known["records"] if old not in small]
+        self._files.commit(version, {**known, "records": others + [part], "replaced": [part]})
+
+
+_GATHERED = "-gathered"
 
 
 def _new_part(version: int) -> str:

@@ -72,7 +72,8 @@ def test_upkeep_keeps_failed_traces(spark):
     assert {r[0] for r in gone.collect()} == {"other host", "too early", "other text"}
 
 
-def test_traces_assembled_in_any_order(spark, scratch):
+def test_traces_assembled_in_any_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(assembly, "GATHER", 2)
     raw = Tables(spark, S.data_dir("odd")).span_log()
     want = S.duck_rows(S.duck(S.data_dir("odd")), assembly.ASSEMBLED_TRACES_SQL)
     traces = assembly.AssembledTraces(spark, f"{scratch}/traces", quiet_seconds=3600)
@@ -84,6 +85,7 @@ def test_traces_assembled_in_any_order(spark, scratch):
     for batch_id in (1, 1, 2):  # one batch runs twice
         traces.add("s", batch_id, parts[batch_id])
         traces.settle(0)
+    assert len(os.listdir(f"{scratch}/traces/records")) > len(traces._manifest()[1]["records"])
     got = S.spark_rows(traces.table())
     assert got == want, S.diff(got, want)
 
