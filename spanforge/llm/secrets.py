@@ -180,9 +180,11 @@ def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents: counts by known form, their digest, and all spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_secrets(docs, *fit_models(labelled_strings(docs)))
-    counts = [
-        F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)
-    ]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(KINDS))]
     base = _listed(F.filter("found", lambda s: s["kind"] < 3))
     return found.select(
         "doc_id", *counts[:3], F.sha2(base, 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"), counts[3]

@@ -75,3 +75,15 @@ def test_many_matches_in_one_text(spark, models):
     rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
     known = secrets._listed(secrets.F.filter("found", lambda s: s["kind"] < 3)).alias("spans")
     assert secrets.find_secrets(rows, *models).select(known).first()[0] == known_spans(text)
+
+
+def test_query_counts_every_kind(spark, tmp_path):
+    texts = ["token=abcdefgh1 AKIA" + "Q1" * 8 + " " + "0f" * 16 + " secret: abcdefgh2 " + "1e" * 20, "AKIA" + "Q1" * 8, "plain", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in secrets.run_find_secrets(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        spans = known_spans(text)
+        kinds = [span.split(":")[0] for span in spans.split(",")]
+        assert (got[i].n_assign, got[i].n_access, got[i].n_hex) == tuple(kinds.count(k) for k in ("assign", "access", "hex"))
+        assert got[i].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
