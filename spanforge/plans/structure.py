@@ -16,23 +16,33 @@ from pyspark.sql import functions as F
 from spanforge.functions.ids import hex_span_id
 from spanforge.operators.ordered import earlier_maximum
 from spanforge.operators.tree import resolve_forest, subtree_sums
-from spanforge.session import ensure_utc
+from spanforge.session import cut_lineage, ensure_utc
 from spanforge.sources.tables import Tables
 
 
-def span_nodes(raw: DataFrame, **more: Column) -> DataFrame:
-    """Distinct spans with their parent, bounds and whether the parent exists.
-
-    ``tree_parent`` is the parent when it is a span of the same trace, else null.
-    ``more`` names further aggregates over the rows of a span.
-    """
-    spans = raw.groupBy("trace_id", "span_id").agg(
+def distinct_spans(raw: DataFrame, **more: Column) -> DataFrame:
+    """One row per span with its parent and bounds; ``more`` names further aggregates over its rows."""
+    return raw.groupBy("trace_id", "span_id").agg(
         F.min("parent_span_id").alias("parent_span_id"),
         F.min("start_time_us").alias("start_us"),
         F.max("finish_time_us").alias("finish_us"),
         F.max(F.col("finish_time_us") < F.col("start_time_us")).alias("has_negative"),
         *(value.alias(name) for name, value in more.items()),
     )
+
+
+def given_parent() -> Column:
+    """The parent that a span names, null for none; it need not be a span of the trace."""
+    return F.when(F.col("parent_span_id") != 0, F.col("parent_span_id"))
+
+
+def span_nodes(raw: DataFrame, **more: Column) -> DataFrame:
+    """Distinct spans with their parent, bounds and whether the parent exists.
+
+    ``tree_parent`` is the parent when it is a span of the same trace, else null.
+    ``more`` names further aggregates over the rows of a span.
+    """
+    spans = distinct_spans(raw, **more)
     ids = spans.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("__p"))
     with_p = spans.join(ids, ["trace_id", "parent_span_id"], "left")
     exists = F.coalesce(F.col("__p"), F.lit(False))
@@ -74,24 +84,14 @@ def subtree_totals(raw: DataFrame) -> DataFrame:
     Sums travel up the trees by doubling distances, one row per span and round;
     spans on or below a cycle get nulls.
     """
-    nodes = span_nodes(raw).select(
-        "trace_id",
-        "span_id",
-        "tree_parent",
-        F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0)).alias("len"),
-        F.lit(1).cast("long").alias("n"),
-    )
-    resolved = resolve_forest(nodes, "trace_id", "span_id", "tree_parent").filter("depth is not null")
-    trees = nodes.join(resolved, ["trace_id", "span_id"], "left_semi")
-    below = subtree_sums(trees, "trace_id", "span_id", "tree_parent", ["n", "len"]).select(
-        "trace_id", "span_id", F.col("n").alias("descendants"), F.col("len").alias("below_us")
-    )
-    return nodes.join(below, ["trace_id", "span_id"], "left").select(
-        "trace_id",
-        "span_id",
-        "descendants",
-        (F.col("len") + F.col("below_us")).alias("subtree_us"),
+    length = F.greatest(F.col("finish_us") - F.col("start_us"), F.lit(0))
+    spans = distinct_spans(raw).select(
+        "trace_id", "span_id", given_parent().alias("tree_parent"),
+        length.alias("below_us"), length.alias("len"), F.lit(1).cast("long").alias("descendants"),
     )
+    values = ["descendants", "below_us"]
+    below = subtree_sums(spans, "trace_id", "span_id", "tree_parent", values, keep=["len"], outside=True)
+    return below.select("trace_id", "span_id", "descendants", (F.col("len") + F.col("below_us")).alias("subtree_us"))
 
 
 def critical_path(raw: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def self_time(raw: DataFrame) -> DataFrame:
     what lies behind the latest end so far. Children that start together count as the
     longest of them.
     """
-    nodes = span_nodes(raw)
+    nodes = cut_lineage(distinct_spans(raw).select("trace_id", "span_id", "parent_span_id", "start_us", "finish_us"))
     parents = nodes.select(
         "trace_id", F.col("span_id").alias("parent_span_id"),
         F.col("start_us").alias("ps"), F.col("finish_us").alias("pf"),

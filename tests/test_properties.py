@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import support as S
 from spanforge.operators.asof import asof_forward_join
-from spanforge.operators.tree import resolve_forest
+from spanforge.operators.tree import resolve_forest, subtree_sums
 from spanforge.plans import increments, sessions, spanlog, traces
 from spanforge.sources.tables import Tables
 
@@ -64,6 +64,28 @@ def test_forest_resolution_matches_brute_force(spark):
     assert got == expected
 
 
+def test_sums_and_roots_with_cycles_and_missing_parents(spark):
+    rng = random.Random(11)
+    links = {("chain", i): i - 1 if i else None for i in range(40)}
+    links |= {("ring", i): (i + 1) % 9 if i < 9 else rng.randrange(i) for i in range(30)}
+    links |= {("lost", i): rng.randrange(i) if i % 5 else 1000 + i for i in range(40)}
+    rows = [(g, i, p, i + 1) for (g, i), p in links.items()]
+    df = spark.createDataFrame(rows, "g string, node long, parent long, v long")
+    roots, sums = {}, {key: 0 for key in links}
+    for g, i in links:
+        above, at = [], i
+        while (g, at) in links and at not in above:
+            above.append(at)
+            at = links[g, at]
+        roots[g, i] = None if (g, at) in links else above[-1]
+        for node in above[1:]:
+            sums[g, node] += i + 1
+    found = resolve_forest(df, "g", "node", "parent", keep=["v"], outside=True).collect()
+    assert {(r.g, r.node): (r.root, r.v) for r in found} == {k: (root, k[1] + 1) for k, root in roots.items()}
+    below = subtree_sums(df, "g", "node", "parent", ["v"], outside=True).collect()
+    assert {(r.g, r.node): r.v for r in below} == {k: None if roots[k] is None else sums[k] for k in links}
+
+
 def test_sampling_keeps_whole_traces_and_is_monotone(spark):
     raw = Tables(spark, S.data_dir("sf0.01")).span_log()
     total = raw.select("trace_id").distinct().count()
