@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanforge.operators.ordered import ranked
 from spanforge.operators.tree import resolve_forest, subtree_sums
 from spanforge.plans.structure import SPAN_SELF_TIME_SQL, SPAN_WALK_SQL_BODY, TRACE_CRITICAL_PATH_SQL
-from spanforge.plans.structure import critical_path, self_time, span_nodes
+from spanforge.plans.structure import critical_path, distinct_spans, given_parent, self_time, span_nodes
 from spanforge.session import cut_lineage, ensure_utc
 from spanforge.sources.tables import Tables
 
@@ -35,18 +35,18 @@ def flame_graph(raw: DataFrame) -> DataFrame:
     While spans are merged, a stack is known by a 128-bit hash, so that no span carries
     its whole list; only the distinct stacks are spelled out.
     """
-    nodes = span_nodes(raw, name=F.min("operation_name"))
+    spans = distinct_spans(raw, name=F.min("operation_name")).withColumn("tree_parent", given_parent())
     name = F.struct(F.xxhash64("name").alias("a"), F.xxhash64(F.lit(1), "name").alias("b"))
 
     def below(upper: Column, lower: Column) -> Column:
         return F.struct(F.xxhash64(upper["a"], lower["a"]).alias("a"), F.xxhash64(upper["b"], lower["b"]).alias("b"))
 
-    hashed = resolve_forest(nodes, "trace_id", "span_id", "tree_parent", fold=(name, below)).where("depth is not null")
-    known = cut_lineage(
-        nodes.select(*_SPAN, "tree_parent", "name").join(
-            hashed.select(*_SPAN, F.struct("folded.a", "folded.b", "depth").alias("key")), _SPAN
-        )
+    hashed = resolve_forest(
+        spans, *_SPAN, "tree_parent", fold=(name, below), keep=["tree_parent", "name"], outside=True
     )
+    known = cut_lineage(hashed.where("depth is not null").select(
+        *_SPAN, "tree_parent", "name", F.struct("folded.a", "folded.b", "depth").alias("key")
+    ))
     parents = known.select("trace_id", F.col("span_id").alias("tree_parent"), F.struct("key", "name").alias("parent"))
     stacks = cut_lineage(
         known.join(self_time(raw).select(*_SPAN, "self_us"), _SPAN)
