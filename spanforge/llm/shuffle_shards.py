@@ -18,8 +18,8 @@ from spanforge.llm.columns import beside
 from spanforge.operators.lookup import small_side
 from spanforge.session import work_dir
 
-#: Text bytes of a bucket; one bucket is held in memory at a time.
-BUCKET_BYTES = 16 << 20
+#: Text bytes of a bucket. A task holds one at a time, in several copies on its way to Python and back.
+BUCKET_BYTES = 4 << 20
 
 
 def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
@@ -44,10 +44,10 @@ def _shuffled(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     names = docs.columns
 
     def permute(group: pa.Table) -> pa.Table:
-        group = group.sort_by("_row")
+        pa.default_memory_pool().release_unused()  # workers are reused, and keep what earlier groups took
         bucket = group.column("_bucket")[0].as_py()
         order = np.random.Generator(np.random.PCG64([seed, bucket])).permutation(len(group))
-        return group.take(order).drop(["_row"]).append_column("_place", pa.array(np.arange(len(group))))
+        return group.take(np.argsort(group.column("_row").to_numpy())[order]).drop(["_row"]).append_column("_place", pa.array(np.arange(len(group))))
 
     placed = (
         docs.withColumn("_row", F.monotonically_increasing_id())
