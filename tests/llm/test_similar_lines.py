@@ -48,3 +48,29 @@ def test_equals_all_pairs(spark):
     classes = {r.line_id: r.class_id for r in got}
     assert all(len({classes[x] for x in p}) == 1 for p in expected)
     assert similar_lines.similar_lines(docs.limit(0)).count() == 0
+
+
+def near_copies(rng, n):
+    """Made-up text: copies of one line, each with up to three words or characters changed."""
+    base = "".join(rng.choices("abcde ", k=150)).strip()
+    lines = {base}
+    while len(lines) < n:
+        line = edited(rng, base, rng.choice([0, 0, 1, 2]))
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            at = rng.choice([0, 40, 41, 149, rng.randrange(150)])
+            line = line[:at] + "".join(rng.choices("abcde", k=4)) + line[at + rng.choice([3, 4, 4, 5]) :]
+        lines.add(line.strip())
+    return sorted(lines)
+
+
+def test_near_copies_do_not_all_meet(spark):
+    lines = spark.createDataFrame([(x,) for x in near_copies(random.Random(5), 300)], "text string")
+    lines = lines.select(F.xxhash64("text").alias("line_id"), "text").persist()
+    a, b = lines.toDF("a", "x"), lines.toDF("b", "y")
+    for edits in (1, 2):
+        near = (F.col("a") < F.col("b")) & F.levenshtein("x", "y", edits).between(0, edits)
+        expected = {frozenset(r) for r in a.crossJoin(b).where(near).select("a", "b").collect()}
+        assert {frozenset(r) for r in similar_lines.similar_pairs(lines, edits).collect()} == expected and expected
+        met = similar_lines._pairs_in_crowds(lines.withColumn("crowd", F.lit(1).cast("long")), edits)
+        met = {frozenset(r) for r in met.collect()}
+        assert met >= expected and len(met - expected) < similar_lines.CROWD * 300
